@@ -121,3 +121,45 @@ def feed_validation(numbered: DataFrame) -> DataFrame:
     return numbered.select(
         "file_path", "record_no", SALE_NUMBER, F.inline(F.filter(F.array(*checks), lambda x: x.isNotNull()))
     )
+
+
+def feed_to_topic_folder(spark, csv_folder: str, topic_folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The feeder job, offline: scan the selected export files, number the
+    records, encode them and append them to a topic folder in number order.
+
+    Returns the published messages (global_sale_id, file_path, record_no,
+    value).  Running it again on the same files publishes the same messages
+    again under the same numbers.
+    """
+    from starkeep.sinks.topic_sink import publish_to_folder
+    from starkeep.sources.csv_exports import read_csv_exports
+
+    scanned = read_csv_exports(spark, csv_folder, pattern, with_header=True)
+    messages = feed_messages(number_records(scanned))
+    publish_to_folder(messages, topic_folder)
+    return messages
+
+
+def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PATTERN) -> dict[str, DataFrame]:
+    """Build the star straight from the export files, as the feeder followed
+    by the streaming job would, without a topic.
+
+    Records arrive in sale-number order and every cell keeps its text ('' for
+    empty).  Writes the five dimensions, then the fact, then the values that
+    fail to convert, each to ``<target>/<table>``; returns the written tables.
+    """
+    from starkeep.plans.messages import conversion_failures, typed_view
+    from starkeep.plans.star import star_table
+    from starkeep.sources.csv_exports import read_csv_exports
+
+    messages = records_as_messages(number_records(read_csv_exports(spark, csv_folder, pattern)))
+    typed = typed_view(messages)
+    written = {}
+    for table in spec.STAR:
+        path = f"{target.rstrip('/')}/{table.name}"
+        star_table(typed, table).write.mode("overwrite").parquet(path)
+        written[table.name] = spark.read.parquet(path)
+    failures = f"{target.rstrip('/')}/_cast_failures"
+    conversion_failures(messages).write.mode("overwrite").parquet(failures)
+    written["_cast_failures"] = spark.read.parquet(failures)
+    return written

@@ -76,11 +76,13 @@ def create_star_tables(spark: SparkSession, target: str, reset: bool = False) ->
     return describe_star(spark)
 
 
-def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_violations(star: Mapping[str, DataFrame], check_duplicates: bool = True) -> DataFrame:
     """Rows the target's keys and text widths would reject.
 
     ``too_long`` counts characters, not bytes.  ``null_key`` and
-    ``duplicate_key`` never occur in a correctly built table.
+    ``duplicate_key`` never occur in a correctly built table; the duplicate
+    check needs an aggregate per table and can be skipped for tables that are
+    reduced per key by construction.
     """
     out = None
     for table in spec.STAR:
@@ -129,6 +131,6 @@ def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(None).cast("int").alias("value_length"),
             )
         )
-        part = row_checks.unionByName(duplicates)
+        part = row_checks.unionByName(duplicates) if check_duplicates else row_checks
         out = part if out is None else out.unionByName(part)
     return out

@@ -72,26 +72,36 @@ class StarBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.persist(StorageLevel.MEMORY_AND_DISK)
         messages = decode_messages(records, spec.MESSAGE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+        cached: list[DataFrame] = [messages, records]
         try:
             parquet_log.write_batch(quarantine(records), table_dir(self.target, QUARANTINE), batch_id)
             parquet_log.write_batch(
                 conversion_failures(messages), table_dir(self.target, CAST_FAILURES), batch_id
             )
             typed = typed_view(messages)
-            tables = {t.name: star_table(typed, t, keep_seq=True) for t in spec.STAR}
-            violations = constraint_violations({k: v.drop("seq") for k, v in tables.items()})
+            # Each reduced table is small (one row per key in the batch) and is
+            # both checked and written, so it is cached for the batch.
+            tables = {
+                t.name: star_table(typed, t, keep_seq=True).persist(StorageLevel.MEMORY_AND_DISK)
+                for t in spec.STAR
+            }
+            cached.extend(tables.values())
+            # Tables are reduced per key, so only row-level checks can fire.
+            violations = constraint_violations(
+                {k: v.drop("seq") for k, v in tables.items()}, check_duplicates=False
+            )
             if self.on_violation == "fail":
                 first = violations.first()
                 if first is not None:
                     raise ConstraintViolation(f"batch {batch_id}: {first.asDict()}")
-            else:
-                parquet_log.write_batch(violations, table_dir(self.target, VIOLATIONS), batch_id)
             for t in spec.STAR:
                 parquet_log.write_batch(tables[t.name], table_dir(self.target, t.name), batch_id)
                 self._written(t.name, batch_id)
+            if self.on_violation == "report":
+                parquet_log.write_batch(violations, table_dir(self.target, VIOLATIONS), batch_id)
         finally:
-            messages.unpersist()
-            records.unpersist()
+            for df in cached:
+                df.unpersist()
 
 
 def run_star_stream(
