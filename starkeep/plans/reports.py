@@ -12,8 +12,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starkeep import spec
+from starkeep.session import literal_frame
 from starkeep.plans.messages import decode_messages, source_fields, typed_expressions
 
 
@@ -61,11 +63,15 @@ def table_counts_from_records(records: DataFrame) -> DataFrame:
     return _all_tables(counted, "n_rows", F.lit(0).cast("long"))
 
 
-def approx_table_counts(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of each table's distinct keys.
+def approx_table_counts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of each table's distinct keys.
 
-    ``rsd`` 0.005 puts two percent at four standard errors, beyond the 95%
-    confidence the estimate promises; the sketch stays a few tens of KB.
+    ``rsd`` 0.01 makes Spark use 2^14 registers, whose standard error is
+    1.04 / 128 = 0.81%; two percent is then about 2.5 standard errors, so an
+    estimate lands within 2% with about 99% confidence.  The sketch is a fixed
+    12 KB per table and partition whatever the number of keys, so the shuffle
+    stays tiny at any scale.  (Finer sketches cost seconds of code generation,
+    as the buffer has one column per 64-bit word.)
     """
     est = star_keys(records).groupBy("table_name").agg(
         F.approx_count_distinct("key", rsd).cast("double").alias("n_keys_approx")
@@ -73,9 +79,14 @@ def approx_table_counts(records: DataFrame, rsd: float = 0.005) -> DataFrame:
     return _all_tables(est, "n_keys_approx", F.lit(0.0))
 
 
+def table_names(spark) -> DataFrame:
+    """The six star table names as a one-column frame."""
+    schema = T.StructType([T.StructField("table_name", T.StringType(), False)])
+    return literal_frame(spark, [(t.name,) for t in spec.STAR], schema)
+
+
 def _all_tables(df: DataFrame, value_col: str, zero: F.Column) -> DataFrame:
-    spark = df.sparkSession
-    names = spark.createDataFrame([(t.name,) for t in spec.STAR], "table_name string")
+    names = table_names(df.sparkSession)
     return names.join(df, "table_name", "left").select(
         "table_name", F.coalesce(F.col(value_col), zero).alias(value_col)
     )

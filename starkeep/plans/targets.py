@@ -13,9 +13,11 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starkeep import spec
 from starkeep.operators.latest import keys_present, upsert
+from starkeep.session import literal_frame
 
 
 def conform(df: DataFrame, table: spec.TableSpec) -> DataFrame:
@@ -42,6 +44,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+DESCRIPTION_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("column_name", T.StringType(), False),
+        T.StructField("ordinal", T.IntegerType(), False),
+        T.StructField("data_type", T.StringType(), False),
+        T.StructField("max_length", T.IntegerType(), True),
+        T.StructField("key_position", T.IntegerType(), True),
+        T.StructField("nullable", T.BooleanType(), False),
+    ]
+)
+
+
 def describe_star(spark: SparkSession) -> DataFrame:
     """One row per column of the six tables: type, width, key position, nullability."""
     rows = []
@@ -59,11 +74,7 @@ def describe_star(spark: SparkSession) -> DataFrame:
                     key_position is None,
                 )
             )
-    return spark.createDataFrame(
-        rows,
-        "table_name string, column_name string, ordinal int, data_type string, "
-        "max_length int, key_position int, nullable boolean",
-    )
+    return literal_frame(spark, rows, DESCRIPTION_SCHEMA)
 
 
 def create_star_tables(spark: SparkSession, target: str, reset: bool = False) -> DataFrame:

@@ -52,3 +52,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def literal_frame(spark: SparkSession, rows: list[tuple], schema) -> "DataFrame":
+    """A small DataFrame of constant rows built from literals in the JVM, so no
+    Python worker is started for it.  ``schema`` is a StructType."""
+    from pyspark.sql import functions as F
+
+    structs = [
+        F.struct(*[F.lit(v).cast(field.dataType).alias(field.name) for v, field in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(*[f.name for f in schema.fields])

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep import spec
 from starkeep.plans.messages import conversion_failures, decode_messages, quarantine, typed_view
-from starkeep.plans.reports import star_keys
+from starkeep.plans.reports import star_keys, table_names
 from starkeep.plans.star import star_table
 from starkeep.plans.targets import constraint_violations
 from starkeep.sinks import parquet_log
@@ -183,7 +183,7 @@ def run_table_counts_stream(
 
 def read_table_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Current counts: the sum of all published increases, six rows always."""
-    names = spark.createDataFrame([(t.name,) for t in spec.STAR], "table_name string")
+    names = table_names(spark)
     log = parquet_log.read_log(spark, counts_dir)
     if log is None:
         return names.select("table_name", F.lit(0).cast("long").alias("n_rows"))
