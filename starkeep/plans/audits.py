@@ -145,3 +145,16 @@ def lower_median(df: DataFrame, col: str, chunk_width: int = DEFAULT_CHUNK_WIDTH
     position = (total + 1) // 2
     numbered = number_rows(values, "_g", col, "_pos", chunk_width)
     return numbered.where(F.col("_pos") == position).select(col).first()[0]
+
+
+# Late records in plain SQL over the topic (DuckDB dialect).
+LATE_RECORDS_SQL = """
+SELECT seq, ts, max_prior_ts,
+       (epoch_us(max_prior_ts) - epoch_us(ts)) / 1000000.0 AS lag_seconds
+FROM (
+  SELECT seq, ts,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+  FROM topic_records
+)
+WHERE ts < max_prior_ts
+"""

@@ -163,3 +163,23 @@ def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PA
     conversion_failures(messages).write.mode("overwrite").parquet(failures)
     written["_cast_failures"] = spark.read.parquet(failures)
     return written
+
+
+# The same numbering and file ranges in plain SQL over the export records
+# (DuckDB dialect), as an independent statement of what the jobs compute.
+ROW_NUMBERING_SQL = """
+SELECT file_path, record_no,
+       row_number() OVER (ORDER BY file_path, record_no) AS global_sale_id
+FROM (SELECT DISTINCT file_path, record_no FROM feed_rows
+      WHERE file_path NOT LIKE '%/%' AND file_path GLOB 'MOCK_DATA*.csv')
+"""
+
+FILE_ID_RANGES_SQL = """
+SELECT file_path, count(*) AS n_records, min(global_sale_id) AS first_id, max(global_sale_id) AS last_id
+FROM (
+  SELECT file_path, row_number() OVER (ORDER BY file_path, record_no) AS global_sale_id
+  FROM (SELECT DISTINCT file_path, record_no FROM feed_rows
+        WHERE file_path NOT LIKE '%/%' AND file_path GLOB 'MOCK_DATA*.csv')
+)
+GROUP BY file_path
+"""

@@ -90,6 +90,7 @@ def create_star_tables(spark: SparkSession, target: str, reset: bool = False) ->
 def constraint_violations(star: Mapping[str, DataFrame], check_duplicates: bool = True) -> DataFrame:
     """Rows the target's keys and text widths would reject.
 
+    ``star`` maps table names to tables; any subset of the six may be given.
     ``too_long`` counts characters, not bytes.  ``null_key`` and
     ``duplicate_key`` never occur in a correctly built table; the duplicate
     check needs an aggregate per table and can be skipped for tables that are
@@ -97,6 +98,8 @@ def constraint_violations(star: Mapping[str, DataFrame], check_duplicates: bool
     """
     out = None
     for table in spec.STAR:
+        if table.name not in star:
+            continue
         df = star[table.name]
         key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in table.keys])
         checks = []

@@ -126,8 +126,7 @@ def test_constraint_violations_flags_bad_keys(spark):
          (None, None, None, None, "x" * 201, "c", None, None, None)],
         spec.FACT_SALES.schema.__class__([f.__class__(f.name, f.dataType, True) for f in spec.FACT_SALES.schema]),
     )
-    empty = {t.name: spark.createDataFrame([], t.schema) for t in spec.DIMENSIONS}
-    got = sorted(tuple(r) for r in targets.constraint_violations({**empty, "fact_sales": fact}).collect())
+    got = sorted(tuple(r) for r in targets.constraint_violations({"fact_sales": fact}).collect())
     assert got == [
         ("fact_sales", "", "sale_id", "null_key", None),
         ("fact_sales", "", "store_name", "too_long", 201),
