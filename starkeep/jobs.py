@@ -134,8 +134,15 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star_table(spark, data_dir, spec.FACT_SALES)
 
 
-def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.star_from_records(topic_records(spark, data_dir))
+def star_tables(spark: SparkSession, data_dir: str, tables=spec.STAR) -> dict[str, DataFrame]:
+    """The given star tables, from one decode of the topic staged as a typed
+    Parquet table in the shared work folder."""
+    staged = star.stage_typed(topic_records(spark, data_dir), work_dir(spark, "typed"), tables)
+    return star.star_from_staged(staged, tables)
+
+
+def _staged_typed(spark: SparkSession, data_dir: str, tables=spec.STAR) -> DataFrame:
+    return star.stage_typed(topic_records(spark, data_dir), work_dir(spark, "typed"), tables)
 
 
 # Reports -------------------------------------------------------------------------
@@ -153,7 +160,7 @@ def approx_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with its customer's full name and its product's name."""
-    s = star_tables(spark, data_dir)
+    s = star_tables(spark, data_dir, (spec.FACT_SALES, spec.DIM_CUSTOMER, spec.DIM_PRODUCT))
     return reports.sales_detail(s["fact_sales"], s["dim_customer"], s["dim_product"])
 
 
@@ -174,11 +181,11 @@ def store_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_supplier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose messages named more than one supplier."""
-    records = topic_records(spark, data_dir)
+    staged = _staged_typed(spark, data_dir, (spec.DIM_PRODUCT, spec.FACT_SALES))
     return audits.product_supplier_changes(
-        records,
-        star.star_table_from_records(records, spec.DIM_PRODUCT),
-        star.star_table_from_records(records, spec.FACT_SALES),
+        staged,
+        star.star_table(staged, spec.DIM_PRODUCT),
+        star.star_table(staged, spec.FACT_SALES),
     )
 
 
@@ -221,7 +228,9 @@ def merge_into_target_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    records = topic_records(spark, data_dir)
+    built = star_tables(
+        spark, data_dir, (spec.DIM_CUSTOMER, spec.DIM_PRODUCT, spec.DIM_STORE, spec.FACT_SALES, spec.DIM_SELLER)
+    )
     merged = {}
     for table, existing in (
         (spec.DIM_CUSTOMER, "target_customer"),
@@ -230,9 +239,9 @@ def _merged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         (spec.FACT_SALES, "target_fact"),
     ):
         merged[table.name] = targets.merge_into_target(
-            input_table(spark, data_dir, existing), star.star_table_from_records(records, table), table
+            input_table(spark, data_dir, existing), built[table.name], table
         )
-    merged["dim_seller"] = star.star_table_from_records(records, spec.DIM_SELLER)
+    merged["dim_seller"] = built["dim_seller"]
     return merged
 
 

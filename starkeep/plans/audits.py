@@ -6,13 +6,13 @@ aggregation shrinks hot keys before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkeep import spec
 from starkeep.functions.json import is_message, parse_message
-from starkeep.operators.numbering import DEFAULT_CHUNK_WIDTH, number_rows, running_max_before
+from starkeep.operators.numbering import DEFAULT_CHUNK_WIDTH, chunk_offsets, running_max_before
 from starkeep.plans.messages import typed_messages
 
 
@@ -25,10 +25,23 @@ def message_records(records: DataFrame) -> DataFrame:
 def duplicate_messages(records: DataFrame) -> DataFrame:
     """Message texts delivered more than once: count, first and last arrival.
 
-    Texts compare byte for byte; only values that are messages count.
+    Texts compare exactly; only values that are messages count.  Whole texts
+    are shuffled only for candidates: first every value is reduced to a
+    SHA-256 digest and digests seen twice are found (a shuffle of 32-byte
+    keys, reduced map-side), then only records whose digest repeats are
+    checked for being messages and grouped by their exact text.
     """
+    digest = F.sha2(F.col("value"), 256)
+    repeated = (
+        records.where(F.col("value").isNotNull())
+        .groupBy(digest.alias("_digest"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_digest")
+    )
+    candidates = records.join(repeated, digest == F.col("_digest"), "left_semi")
     return (
-        message_records(records)
+        message_records(candidates)
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
@@ -96,12 +109,10 @@ def store_city_variants(dim_store: DataFrame) -> DataFrame:
     )
 
 
-def product_supplier_changes(records: DataFrame, dim_product: DataFrame, fact_sales: DataFrame) -> DataFrame:
-    """Products whose messages named two or more supplier pairs (NULL is a value),
-    with the supplier they now point to and how many sales follow it."""
-    typed = typed_messages(records, ["product_id", "supplier_name", "supplier_city"]).where(
-        F.col("product_id").isNotNull()
-    )
+def product_supplier_changes(typed: DataFrame, dim_product: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """Products whose typed messages named two or more supplier pairs (NULL is
+    a value), with the supplier they now point to and how many sales follow it."""
+    typed = typed.select("product_id", "supplier_name", "supplier_city").where(F.col("product_id").isNotNull())
     pairs = (
         typed.groupBy("product_id", "supplier_name", "supplier_city")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -132,19 +143,24 @@ def product_supplier_changes(records: DataFrame, dim_product: DataFrame, fact_sa
     )
 
 
-def lower_median(df: DataFrame, col: str, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> int:
+def lower_median(df: DataFrame, col: str, chunk_width: int = DEFAULT_CHUNK_WIDTH):
     """The exact lower median of a unique numeric column.
 
-    Rows are counted per chunk of values; only the chunk holding the median is
-    ranked.  Returns a Python value (one row reaches the driver).
+    Values are counted per chunk; only the one chunk holding the median
+    position is ranked.  Returns a Python value (one row reaches the driver).
     """
     values = df.select(F.lit(0).alias("_g"), F.col(col))
-    total = values.count()
-    if total == 0:
+    offsets = chunk_offsets(values, "_g", col, chunk_width)
+    total = offsets.agg(F.sum("n")).first()[0]
+    if not total:
         raise ValueError("no rows")
     position = (total + 1) // 2
-    numbered = number_rows(values, "_g", col, "_pos", chunk_width)
-    return numbered.where(F.col("_pos") == position).select(col).first()[0]
+    chunk = offsets.where((F.col("start") < position) & (position <= F.col("start") + F.col("n")))
+    in_chunk = values.withColumn("_chunk", F.floor(F.col(col) / F.lit(chunk_width)).cast("long")).join(
+        chunk.select("_chunk", "start"), "_chunk"
+    )
+    ranked = in_chunk.withColumn("_pos", F.col("start") + F.row_number().over(Window.orderBy(col)))
+    return ranked.where(F.col("_pos") == position).select(col).first()[0]
 
 
 # Late records in plain SQL over the topic (DuckDB dialect).

@@ -46,6 +46,31 @@ def decode_messages(
     return with_parsed.select(*keep, F.inline(one_or_none))
 
 
+def classify_records(records: DataFrame, fields: Sequence[str] = spec.MESSAGE_FIELDS) -> DataFrame:
+    """Records with their parse: ``_message`` holds the decoded fields of a
+    message and is NULL for every other record.  Persist it to derive both the
+    messages and the quarantine from a single parse."""
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    with_parsed = records.select(
+        *records.columns, parse_message(F.col("value"), schema).alias("_parsed")
+    )
+    parsed = F.col("_parsed")
+    message = F.when(is_message(F.col("value"), parsed), F.struct(*[parsed[f].alias(f) for f in fields]))
+    return with_parsed.select(*records.columns, message.alias("_message"))
+
+
+def messages_of(classified: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
+    """The decoded messages of a classified frame."""
+    return classified.where(F.col("_message").isNotNull()).select(*keep, "_message.*")
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The non-messages of a classified frame, with the reason."""
+    return classified.where(F.col("_message").isNull()).select(
+        "seq", "ts", "value", message_problem(F.col("value")).alias("reason")
+    )
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that yield no message, with the reason they were set aside."""
     parsed = parse_message(F.col("value"), T.StructType([]))

@@ -48,3 +48,22 @@ def build_star(typed: DataFrame, keep_seq: bool = False) -> dict[str, DataFrame]
 def star_from_records(records: DataFrame, keep_seq: bool = False) -> dict[str, DataFrame]:
     """All six tables from topic records, each decoding only its own fields."""
     return {t.name: star_table_from_records(records, t, keep_seq) for t in spec.STAR}
+
+
+def stage_typed(records: DataFrame, folder: str, tables=spec.STAR) -> DataFrame:
+    """Decode the records once into a Parquet table of the typed columns the
+    given star tables need, and read it back.
+
+    Jobs that build several tables from one topic then parse the JSON once;
+    each table reads only its own columns from the staged file (column
+    pruning), and the lineage is cut at a written table that survives the
+    loss of executors.  ``folder`` should be in the cluster's shared folder.
+    """
+    columns = sorted({c.source for t in tables for c in t.columns})
+    typed_messages(records, columns).write.mode("overwrite").parquet(folder)
+    return records.sparkSession.read.parquet(folder)
+
+
+def star_from_staged(staged: DataFrame, tables=spec.STAR, keep_seq: bool = False) -> dict[str, DataFrame]:
+    """Star tables from a staged typed table (see ``stage_typed``)."""
+    return {t.name: star_table(staged, t, keep_seq) for t in tables}

@@ -19,10 +19,26 @@ from starkeep.spec import TOPIC_SCHEMA
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Every record of an offline topic (a Parquet file or folder, or JSON lines)."""
+def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """Every record of an offline topic (a Parquet file or folder, or JSON lines).
+
+    Decoding JSON is the CPU-heavy step of every job.  A topic stored in few
+    large row groups scans as fewer partitions than the cluster has cores, so
+    with ``spread`` such a scan is dealt round-robin over the session's default
+    parallelism first.  A large topic already scans as many partitions and is
+    left as it is (no extra shuffle).
+    """
     reader = spark.read.schema(TOPIC_SCHEMA) if fmt == "json" else spark.read
-    return reader.format(fmt).load(path).select(*TOPIC_COLUMNS)
+    records = reader.format(fmt).load(path).select(*TOPIC_COLUMNS)
+    return spread_narrow_scan(records) if spread else records
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_topic_stream(

@@ -3,7 +3,7 @@
 One ``foreachBatch`` query fans each micro-batch out to all tables:
 
 1. records that are not messages go to a ``_quarantine`` side table;
-2. messages are decoded once and persisted for the batch;
+2. each record is parsed once and the parse is persisted for the batch;
 3. values that fail to convert go to a ``_cast_failures`` side table;
 4. per table, the batch is reduced to the latest row per key and written to
    the table's Parquet upsert log (dimensions first, the fact last).
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep import spec
-from starkeep.plans.messages import conversion_failures, decode_messages, quarantine, typed_view
+from starkeep.plans.messages import classify_records, conversion_failures, messages_of, quarantine_of, typed_view
 from starkeep.plans.reports import star_keys, table_names
 from starkeep.plans.star import star_table
 from starkeep.plans.targets import constraint_violations
 from starkeep.sinks import parquet_log
+from starkeep.sources.topic import spread_narrow_scan
 
 QUARANTINE = "_quarantine"
 CAST_FAILURES = "_cast_failures"
@@ -70,11 +71,12 @@ class StarBatchWriter:
             self.on_table_written(name, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        messages = decode_messages(records, spec.MESSAGE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-        cached: list[DataFrame] = [messages, records]
+        # One parse per record serves both the quarantine and the messages.
+        classified = classify_records(spread_narrow_scan(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        messages = messages_of(classified)
+        cached: list[DataFrame] = [classified]
         try:
-            parquet_log.write_batch(quarantine(records), table_dir(self.target, QUARANTINE), batch_id)
+            parquet_log.write_batch(quarantine_of(classified), table_dir(self.target, QUARANTINE), batch_id)
             parquet_log.write_batch(
                 conversion_failures(messages), table_dir(self.target, CAST_FAILURES), batch_id
             )
