@@ -1,0 +1,28 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starkeep.session import checkpoint_dir
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Column | str | list[str],
+    how: str,
+    max_rows: int,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it holds at
+    most ``max_rows`` rows; otherwise a shuffle join.
+
+    ``small`` is checkpointed to the shared checkpoint folder first, so it is
+    computed once for both the count and the join, and its lineage is cut.
+    """
+    checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -63,18 +63,17 @@ def table_counts_from_records(records: DataFrame) -> DataFrame:
     return _all_tables(counted, "n_rows", F.lit(0).cast("long"))
 
 
-def approx_table_counts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each table's distinct keys.
-
-    ``rsd`` 0.01 makes Spark use 2^14 registers, whose standard error is
-    1.04 / 128 = 0.81%; two percent is then about 2.5 standard errors, so an
-    estimate lands within 2% with about 99% confidence.  The sketch is a fixed
-    12 KB per table and partition whatever the number of keys, so the shuffle
-    stays tiny at any scale.  (Finer sketches cost seconds of code generation,
-    as the buffer has one column per 64-bit word.)
+def approx_table_counts(records: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of each table's distinct keys (Apache DataSketches).
+
+    With 2^16 buckets the relative standard error is 1.04 / 256 = 0.41%, so an
+    estimate lands within 2% of the exact count at about five standard errors,
+    far beyond 95% confidence.  The sketch is a fixed 32 KB per table and
+    partition whatever the number of keys, so the shuffle stays tiny at any
+    scale, and sketches of separate batches can be merged.
     """
     est = star_keys(records).groupBy("table_name").agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("n_keys_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).cast("double").alias("n_keys_approx")
     )
     return _all_tables(est, "n_keys_approx", F.lit(0.0))
 
