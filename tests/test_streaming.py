@@ -111,3 +111,22 @@ def test_running_counts(spark, topic, scratch):
     assert got == {t.name: len(topic["star"][t.name]) for t in spec.STAR}
     deltas = parquet_log.read_log(spark, counts_dir)
     assert deltas.where("n_new < 0").count() == 0
+
+
+def test_violations_fail_the_batch_before_any_write(spark, scratch):
+    import datetime as dt
+    import json as _json
+
+    # A made-up message whose e-mail is longer than the customer column allows.
+    message = _json.dumps({"global_sale_id": "1", "sale_customer_id": "5", "customer_email": "x" * 201 + "@example.com"})
+    folder = os.path.join(scratch, "topic")
+    spark.createDataFrame([(0, 0, 0, dt.datetime(2026, 3, 2), message)], spec.TOPIC_SCHEMA).write.parquet(folder)
+    target = os.path.join(scratch, "target")
+    with pytest.raises(StreamingQueryException, match="too_long"):
+        _drain(spark, folder, target, os.path.join(scratch, "cp1"), on_violation="fail")
+    assert not os.path.exists(os.path.join(target, "dim_customer"))
+    _drain(spark, folder, target, os.path.join(scratch, "cp2"), on_violation="report")
+    violations = star_job.read_side_table(spark, target, star_job.VIOLATIONS).collect()
+    assert [(v.table_name, v.column_name, v.kind, v.value_length) for v in violations] == [
+        ("dim_customer", "email", "too_long", 213)
+    ]
