@@ -150,7 +150,7 @@ def lower_median(df: DataFrame, col: str, chunk_width: int = DEFAULT_CHUNK_WIDTH
     """The exact lower median of a unique numeric column.
 
     Values are counted per chunk; only the one chunk holding the median
-    position is ranked.  Returns a Python value (one row reaches the driver).
+    position is ranked.  Returns a Python value (one row reaches the Spark driver).
     """
     values = df.select(F.lit(0).alias("_g"), F.col(col))
     offsets = chunk_offsets(values, "_g", col, chunk_width)

@@ -7,7 +7,7 @@ Spark driver replaces matching rows whole and inserts new ones.  Re-applying a
 batch after a failure produces the same table, and because ``foreachBatch``
 returns only after the merge, the stream commits its read position only then.
 
-The database must be reachable from every executor and the driver.  The MERGE
+The database must be reachable from every executor and the Spark driver.  The MERGE
 is standard SQL (PostgreSQL 15+, Derby, Oracle, SQL Server, DB2).
 """
 
