@@ -74,6 +74,11 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.conversion_failures(decoded)
 
 
+def cast_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field: failed conversions, distinct failing texts, the first one."""
+    return audits.cast_failure_summary(cast_failures(spark, data_dir))
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records that are not messages, with the reason."""
     return messages.quarantine(topic_records(spark, data_dir))
@@ -365,6 +370,12 @@ def compact_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sink_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming star job drained over the topic, then per table its
+    batches, rows written, current keys and latest arrival applied."""
+    return star_job.sink_status(spark, _run_star(spark, data_dir))
+
+
 def stream_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running star table counts kept by a stream, after it drained the topic."""
     out = work_dir(spark, "counts")

@@ -177,3 +177,15 @@ FROM (
 )
 WHERE ts < max_prior_ts
 """
+
+
+def cast_failure_summary(failures: DataFrame) -> DataFrame:
+    """Per message field, how many values failed to convert, how many distinct
+    texts failed, and the first failing text by arrival -- the data-quality
+    view of ``conversion_failures`` output (seq, field, raw)."""
+    return failures.groupBy("field").agg(
+        F.count(F.lit(1)).alias("n_failures"),
+        F.count_distinct("raw").alias("n_distinct_values"),
+        F.min("seq").alias("first_seq"),
+        F.min_by("raw", "seq").alias("first_value"),
+    )

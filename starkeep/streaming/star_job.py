@@ -149,6 +149,45 @@ def read_side_table(spark: SparkSession, target: str, name: str) -> DataFrame |
     return parquet_log.read_log(spark, table_dir(target, name))
 
 
+def sink_status(spark: SparkSession, target: str) -> DataFrame:
+    """Per star table of a streaming target: batches written, rows written,
+    current keys and the latest arrival applied, for watching the job."""
+    parts = []
+    for t in spec.STAR:
+        try:
+            log = spark.read.parquet(table_dir(target, t.name))
+            log.schema
+        except Exception:
+            continue
+        latest = parquet_log.read_latest(spark, table_dir(target, t.name), t.keys)
+        written = log.groupBy(F.lit(t.name).alias("table_name")).agg(
+            F.count_distinct(parquet_log.BATCH_COLUMN).alias("n_batches"),
+            F.count(F.lit(1)).alias("n_rows_written"),
+            F.max("seq").alias("max_seq"),
+        )
+        keys = latest.groupBy(F.lit(t.name).alias("table_name")).agg(F.count(F.lit(1)).alias("n_keys"))
+        parts.append(written.join(keys, "table_name"))
+    names = table_names(spark)
+    if not parts:
+        return names.select(
+            "table_name",
+            F.lit(0).cast("long").alias("n_batches"),
+            F.lit(0).cast("long").alias("n_rows_written"),
+            F.lit(None).cast("long").alias("max_seq"),
+            F.lit(0).cast("long").alias("n_keys"),
+        )
+    status = parts[0]
+    for p in parts[1:]:
+        status = status.unionByName(p)
+    return names.join(status, "table_name", "left").select(
+        "table_name",
+        F.coalesce("n_batches", F.lit(0)).cast("long").alias("n_batches"),
+        F.coalesce("n_rows_written", F.lit(0)).cast("long").alias("n_rows_written"),
+        F.col("max_seq").cast("long").alias("max_seq"),
+        F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"),
+    )
+
+
 # Running table counts -------------------------------------------------------
 
 

@@ -130,3 +130,14 @@ def test_violations_fail_the_batch_before_any_write(spark, scratch):
     assert [(v.table_name, v.column_name, v.kind, v.value_length) for v in violations] == [
         ("dim_customer", "email", "too_long", 213)
     ]
+
+
+def test_sink_status(spark, topic, scratch):
+    target = os.path.join(scratch, "target")
+    _drain(spark, topic["folder"], target, os.path.join(scratch, "cp"))
+    status = {r.table_name: r for r in star_job.sink_status(spark, target).collect()}
+    assert set(status) == {t.name for t in spec.STAR}
+    for t in spec.STAR:
+        assert status[t.name].n_batches == 6
+        assert status[t.name].n_keys == len(topic["star"][t.name])
+        assert status[t.name].n_rows_written >= status[t.name].n_keys

@@ -217,3 +217,15 @@ def test_product_supplier_changes(spark, case):
             cur = case["star"]["dim_product"][(pid,)]
             want.append((pid, len(ps), cur["supplier_name"], cur["supplier_city"], sales[pid]))
     assert sorted(_rows(jobs.product_supplier_changes(spark, case["dir"]))) == sorted(want)
+
+
+def test_cast_failure_summary(spark, case):
+    failures = defaultdict(list)
+    for seq, m in case["messages"]:
+        t = brute.typed(m)
+        for f in spec.MESSAGE_FIELDS:
+            if f in spec.INT_FIELDS or f in spec.DECIMAL_FIELDS or f in spec.DATE_FIELDS:
+                if m[f] not in (None, "") and t[spec.typed_column_name(f)] is None:
+                    failures[f].append((seq, m[f]))
+    want = sorted((f, len(v), len({r for _, r in v}), min(v)[0], min(v)[1]) for f, v in failures.items())
+    assert sorted(_rows(jobs.cast_failure_summary(spark, case["dir"]))) == want
