@@ -79,7 +79,11 @@ def read_csv_exports(
         from_end = F.array_position(F.reverse(header), F.lit(f))
         positions.append(F.when(from_end > 0, size - from_end).otherwise(F.lit(-1)).cast("int").alias(f"_pos_{f}"))
     extra = [F.filter(header, lambda h: h.isNotNull()).alias("header_fields")] if with_header else []
-    headers = headers.select("file_path", "_header_row", *positions, *extra)
+    # A header wider than the read schema would lose fields silently; fail instead.
+    header_row = F.when(
+        F.get(header, max_columns - 1).isNull(), F.col("_header_row")
+    ).otherwise(F.raise_error(F.lit(f"a file header has {max_columns} or more columns; raise max_columns")))
+    headers = headers.select("file_path", header_row.alias("_header_row"), *positions, *extra)
 
     records = rows.join(headers, "file_path").where(F.col("_row") > F.col("_header_row"))
     out = [

@@ -6,7 +6,8 @@ One ``foreachBatch`` query fans each micro-batch out to all tables:
 2. each record is parsed once and the parse is persisted for the batch;
 3. values that fail to convert go to a ``_cast_failures`` side table;
 4. per table, the batch is reduced to the latest row per key and written to
-   the table's Parquet upsert log (dimensions first, the fact last).
+   the table's Parquet upsert log; independent writes run as concurrent Spark
+   jobs, and the fact is written only after the five dimensions.
 
 Every write replaces the batch's own folder, so a batch redone after a failure
 -- even one that stopped after some of its writes -- ends as if it ran once,
@@ -18,6 +19,7 @@ but work in flight.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +52,9 @@ class StarBatchWriter:
 
     ``on_violation`` is 'report' (write offending rows to ``_violations`` and
     go on) or 'fail' (fail the batch before any table is written).
-    ``on_table_written(table_name, batch_id)`` is called after each write, for
-    progress reporting.
+    ``on_table_written(table_name, batch_id)`` is called after each table
+    write, for progress reporting (from the writing thread).
+    ``parallel_writes`` bounds the writes submitted at once.
     """
 
     def __init__(
@@ -59,12 +62,14 @@ class StarBatchWriter:
         target: str,
         on_violation: str = "report",
         on_table_written: Callable[[str, int], None] | None = None,
+        parallel_writes: int = 4,
     ) -> None:
         if on_violation not in ("report", "fail"):
             raise ValueError("on_violation must be 'report' or 'fail'")
         self.target = target
         self.on_violation = on_violation
         self.on_table_written = on_table_written
+        self.parallel_writes = parallel_writes
 
     def _written(self, name: str, batch_id: int) -> None:
         if self.on_table_written is not None:
@@ -74,37 +79,45 @@ class StarBatchWriter:
         # One parse per record serves both the quarantine and the messages.
         classified = classify_records(spread_narrow_scan(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         messages = messages_of(classified)
-        cached: list[DataFrame] = [classified]
+        typed = typed_view(messages)
+        # Each reduced table is small (one row per key in the batch) and is
+        # both checked and written, so it is cached for the batch.
+        tables = {
+            t.name: star_table(typed, t, keep_seq=True).persist(StorageLevel.MEMORY_AND_DISK)
+            for t in spec.STAR
+        }
+        cached: list[DataFrame] = [classified, *tables.values()]
+        # Tables are reduced per key, so only row-level checks can fire.
+        violations = constraint_violations({k: v.drop("seq") for k, v in tables.items()}, check_duplicates=False)
         try:
-            parquet_log.write_batch(quarantine_of(classified), table_dir(self.target, QUARANTINE), batch_id)
-            parquet_log.write_batch(
-                conversion_failures(messages), table_dir(self.target, CAST_FAILURES), batch_id
-            )
-            typed = typed_view(messages)
-            # Each reduced table is small (one row per key in the batch) and is
-            # both checked and written, so it is cached for the batch.
-            tables = {
-                t.name: star_table(typed, t, keep_seq=True).persist(StorageLevel.MEMORY_AND_DISK)
-                for t in spec.STAR
-            }
-            cached.extend(tables.values())
-            # Tables are reduced per key, so only row-level checks can fire.
-            violations = constraint_violations(
-                {k: v.drop("seq") for k, v in tables.items()}, check_duplicates=False
-            )
             if self.on_violation == "fail":
                 first = violations.first()
                 if first is not None:
                     raise ConstraintViolation(f"batch {batch_id}: {first.asDict()}")
-            for t in spec.STAR:
-                parquet_log.write_batch(tables[t.name], table_dir(self.target, t.name), batch_id)
-                self._written(t.name, batch_id)
-            if self.on_violation == "report":
-                parquet_log.write_batch(violations, table_dir(self.target, VIOLATIONS), batch_id)
+            # Independent writes run as concurrent Spark jobs, so small batches
+            # keep every core busy; the fact is written only after all five
+            # dimensions have been.
+            with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
+                side = [
+                    pool.submit(parquet_log.write_batch, quarantine_of(classified), table_dir(self.target, QUARANTINE), batch_id),
+                    pool.submit(parquet_log.write_batch, conversion_failures(messages), table_dir(self.target, CAST_FAILURES), batch_id),
+                ]
+                if self.on_violation == "report":
+                    side.append(pool.submit(parquet_log.write_batch, violations, table_dir(self.target, VIOLATIONS), batch_id))
+                dims = [pool.submit(self._write_table, tables[t.name], t.name, batch_id) for t in spec.DIMENSIONS]
+                for future in dims:
+                    future.result()
+                self._write_table(tables[spec.FACT_SALES.name], spec.FACT_SALES.name, batch_id)
+                for future in side:
+                    future.result()
         finally:
             for df in cached:
                 df.unpersist()
 
+    def _write_table(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        parquet_log.write_batch(rows, table_dir(self.target, name), batch_id)
+        self._written(name, batch_id)
+
 
 def run_star_stream(
     records: DataFrame,
