@@ -259,19 +259,17 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the six star tables in a target that already holds four of them;
-    existing tables keep their rows.  Returns the tables' column description."""
-    target = work_dir(spark, "target")
+    """Check the four existing target tables against the star's columns
+    (footers only; their rows are kept and never read), create the six tables
+    in a new target folder, and return the tables' column description."""
     for table, existing in (
         (spec.DIM_CUSTOMER, "target_customer"),
         (spec.DIM_PRODUCT, "target_product"),
         (spec.DIM_STORE, "target_store"),
         (spec.FACT_SALES, "target_fact"),
     ):
-        targets.conform(input_table(spark, data_dir, existing), table).write.parquet(
-            targets.table_path(target, table)
-        )
-    return targets.create_star_tables(spark, target)
+        targets.check_conforms(spark, os.path.join(data_dir, f"{existing}.parquet"), table)
+    return targets.create_star_tables(spark, work_dir(spark, "target"))
 
 
 def upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,15 @@ def describe_star(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, rows, DESCRIPTION_SCHEMA)
 
 
+def check_conforms(spark: SparkSession, path: str, table: spec.TableSpec) -> None:
+    """Raise unless the table at ``path`` has every column of ``table`` (by
+    name).  Reads only the file footers, never the rows."""
+    columns = set(spark.read.parquet(path).schema.fieldNames())
+    missing = [c for c in table.column_names if c not in columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing} of {table.name}")
+
+
 def create_star_tables(spark: SparkSession, target: str, reset: bool = False) -> DataFrame:
     """Create the six empty tables in ``target``.  Existing tables keep their rows
     unless ``reset`` asks to drop and recreate them.  Returns their description."""
