@@ -35,12 +35,19 @@ def build_session(master: str | None = None, app_name: str = "starkeep", conf: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    When the session names none, a local run gets a fresh temporary folder; a
+    cluster run fails, because a machine-local folder is not visible to every
+    executor.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all nodes")
         configured = tempfile.mkdtemp(prefix="starkeep-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
