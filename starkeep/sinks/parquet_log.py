@@ -56,5 +56,7 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], out_dir: s
     latest = read_latest(spark, table_dir, keys, order, keep_order=True)
     if latest is None:
         raise FileNotFoundError(f"no batch folders under {table_dir}")
+    # Table columns first, the arrival order last.
+    latest = latest.select(*[c for c in latest.columns if c != order], order)
     latest.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)

@@ -141,3 +141,10 @@ def test_sink_status(spark, topic, scratch):
         assert status[t.name].n_batches == 6
         assert status[t.name].n_keys == len(topic["star"][t.name])
         assert status[t.name].n_rows_written >= status[t.name].n_keys
+
+
+def test_compacted_columns_end_with_seq(spark, topic, scratch):
+    target = os.path.join(scratch, "target")
+    _drain(spark, topic["folder"], target, os.path.join(scratch, "cp"))
+    compacted = parquet_log.compact(spark, star_job.table_dir(target, "fact_sales"), ["sale_id"], os.path.join(scratch, "c"))
+    assert compacted.columns == [*spec.FACT_SALES.column_names, "seq"]
