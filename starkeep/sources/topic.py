@@ -69,11 +69,16 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     extra_options: dict[str, str] | None = None,
+    seq: F.Column | None = None,
 ) -> DataFrame:
     """The Kafka topic from its earliest offset, shaped like an offline topic.
 
-    ``seq`` is the offset, which orders arrivals within one partition.
-    Needs the spark-sql-kafka package on the classpath.
+    ``seq`` defaults to the offset, which orders arrivals only within one
+    partition.  For a topic with several partitions pass an expression over
+    the Kafka columns (``value``, ``timestamp``, ``partition``, ``offset``)
+    that is unique and increases in arrival order across partitions, e.g. a
+    sequence the producer writes into each message.  Needs the
+    spark-sql-kafka package on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -85,7 +90,7 @@ def read_kafka_stream(
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select(
-        F.col("offset").alias("seq"),
+        (seq if seq is not None else F.col("offset")).cast("long").alias("seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset"),
         F.col("timestamp").alias("ts"),
