@@ -50,17 +50,29 @@ def parse_message(value: Column, schema: T.StructType) -> Column:
     )
 
 
-def is_message(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one JSON object.
+# Closes a one-element JSON array around a value: '[' + value + SENTINEL.
+# The element count is 2 exactly when the value is one complete JSON value
+# with nothing after it (a JSON string holding a NUL character ends the array).
+SINGLE_VALUE_SENTINEL = ',"\\u0000"]'
+
+
+def is_single_json_value(value: Column) -> Column:
+    """True when ``value`` holds one JSON value and nothing after it.
 
-    ``from_json`` stops after the first value, so text after the closing brace
-    is caught by requiring the value to end with ``}``.
+    ``from_json`` stops after the first value and ignores what follows, so
+    ``{..}{..}`` or ``{..} junk`` would pass; wrapped in an array with a
+    sentinel element, such text no longer parses as a two-element array.
     """
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit(SINGLE_VALUE_SENTINEL))) == 2
+
+
+def is_message(value: Column, parsed: Column) -> Column:
+    """True when ``value`` is exactly one JSON object."""
     return (
         value.isNotNull()
         & parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
-        & value.rlike(r"\}\s*$")
+        & F.coalesce(is_single_json_value(value), F.lit(False))
     )
 
 

@@ -70,6 +70,10 @@ def test_decode_message_tolerance(spark):
         '{"store_name":"1"} x',
         '{"Store_Name":"1"}',
         '{"store_name":"caf\\u00e9\\n"}',
+        '{"store_name":"1"}{"store_name":"2"}',
+        '{"store_name":"1"},{"store_name":"2"}',
+        '{"store_name":"}{"}',
+        '{"store_name":"1"}\n',
     ]
     got = _one(spark, values, lambda c: decode_message(c, MESSAGE_SCHEMA))
     fields = [None if r is None else (r["store_name"], r["store_city"], r["sale_quantity"]) for r in got]
@@ -82,6 +86,10 @@ def test_decode_message_tolerance(spark):
         None, None, None, None, None, None, None, None, None, None,
         (None, None, None),
         ("café\n", None, None),
+        None,
+        None,
+        ("}{", None, None),
+        ("1", None, None),
     ]
 
 
