@@ -31,34 +31,34 @@ def table_counts(star: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _key_text(parts: list[F.Column]) -> F.Column:
-    """An exact text form of a (possibly composite) key: a JSON array of strings."""
-    return F.to_json(F.array(*[p.cast("string") for p in parts]))
-
-
 def star_keys(records: DataFrame) -> DataFrame:
-    """(table_name, key) for every present key of every star table, one row per
-    message and table, from a single decode of the key fields."""
-    key_cols = sorted({c for t in spec.STAR for c in t.keys} | {"sale_id"})
-    sources = {c.name: c.source for t in spec.STAR for c in t.columns}
-    typed_names = sorted({sources[k] for k in key_cols})
-    messages = decode_messages(records, source_fields(typed_names), keep=())
+    """(table_name, k1, k2) for every present key of every star table, one row
+    per message and table, from a single decode of the key fields.
+
+    ``k1`` and ``k2`` are the key parts as text (``k2`` is NULL for one-part
+    keys), so grouping on the three columns compares keys exactly.
+    """
+    key_sources = sorted({t.column(k).source for t in spec.STAR for k in t.keys})
+    messages = decode_messages(records, source_fields(key_sources), keep=())
     exprs = typed_expressions()
-    typed = messages.select(*[exprs[c].alias(c) for c in typed_names])
+    typed = messages.select(*[exprs[c].alias(c) for c in key_sources])
     entries = []
     for t in spec.STAR:
-        parts = [F.col(spec.STAR_BY_NAME[t.name].column(k).source) for k in t.keys]
+        parts = [F.col(t.column(k).source).cast("string") for k in t.keys]
         present = F.lit(True)
         for p in parts:
             present = present & p.isNotNull()
-        entries.append(F.when(present, F.struct(F.lit(t.name).alias("table_name"), _key_text(parts).alias("key"))))
+        second = parts[1] if len(parts) > 1 else F.lit(None).cast("string")
+        entries.append(
+            F.when(present, F.struct(F.lit(t.name).alias("table_name"), parts[0].alias("k1"), second.alias("k2")))
+        )
     return typed.select(F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull())))
 
 
 def table_counts_from_records(records: DataFrame) -> DataFrame:
     """Exact row counts of the six tables without building them: distinct keys
     per table from one decode.  Partial aggregation removes repeats map-side."""
-    distinct = star_keys(records).groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("_n"))
+    distinct = star_keys(records).groupBy("table_name", "k1", "k2").agg(F.count(F.lit(1)).alias("_n"))
     counted = distinct.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
     return _all_tables(counted, "n_rows", F.lit(0).cast("long"))
 
@@ -72,8 +72,12 @@ def approx_table_counts(records: DataFrame, lg_config_k: int = 16) -> DataFrame:
     partition whatever the number of keys, so the shuffle stays tiny at any
     scale, and sketches of separate batches can be merged.
     """
+    # A 64-bit hash of the key parts feeds the sketch; collisions (about
+    # 2^-64 per pair) are far below the sketch's own error.
     est = star_keys(records).groupBy("table_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).cast("double").alias("n_keys_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("k1", "k2"), lg_config_k))
+        .cast("double")
+        .alias("n_keys_approx")
     )
     return _all_tables(est, "n_keys_approx", F.lit(0.0))
 

@@ -221,11 +221,11 @@ def run_table_counts_stream(
     """Keep the six table counts current: each batch publishes how many keys
     it adds per table.
 
-    A streaming ``dropDuplicates`` on (table, key) remembers every key in the
+    A streaming ``dropDuplicates`` on (table, key parts) remembers every key in the
     state store, so a key is counted once however often it recurs; each batch
     writes its per-table increase to its own folder.
     """
-    new_keys = star_keys(records).dropDuplicates(["table_name", "key"])
+    new_keys = star_keys(records).dropDuplicates(["table_name", "k1", "k2"])
     return (
         new_keys.writeStream.foreachBatch(_write_count_delta(counts_dir))
         .option("checkpointLocation", checkpoint)
