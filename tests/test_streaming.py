@@ -120,7 +120,7 @@ def test_violations_fail_the_batch_before_any_write(spark, scratch):
     # A made-up message whose e-mail is longer than the customer column allows.
     message = _json.dumps({"global_sale_id": "1", "sale_customer_id": "5", "customer_email": "x" * 201 + "@example.com"})
     folder = os.path.join(scratch, "topic")
-    spark.createDataFrame([(0, 0, 0, dt.datetime(2026, 3, 2), message)], spec.TOPIC_SCHEMA).write.parquet(folder)
+    spark.createDataFrame([(0, 0, 0, dt.datetime(2026, 3, 2), message)], spec.TOPIC_SCHEMA).coalesce(1).write.parquet(folder)
     target = os.path.join(scratch, "target")
     with pytest.raises(StreamingQueryException, match="too_long"):
         _drain(spark, folder, target, os.path.join(scratch, "cp1"), on_violation="fail")
