@@ -208,7 +208,7 @@ def _merge_into_target(spark: SparkSession, data_dir: str, table: spec.TableSpec
         input_table(spark, data_dir, existing), star.star_table_from_records(records, table), table
     )
     out = targets.table_path(work_dir(spark, "target"), table)
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

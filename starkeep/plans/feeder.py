@@ -147,6 +147,7 @@ def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PA
     Records arrive in sale-number order and every cell keeps its text ('' for
     empty).  Writes the five dimensions, then the fact, then the values that
     fail to convert, each to ``<target>/<table>``; returns the written tables.
+    Existing tables in ``target`` are never replaced: the write fails instead.
     """
     from starkeep.plans.messages import conversion_failures, typed_view
     from starkeep.plans.star import star_table
@@ -157,10 +158,10 @@ def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PA
     written = {}
     for table in spec.STAR:
         path = f"{target.rstrip('/')}/{table.name}"
-        star_table(typed, table).write.mode("overwrite").parquet(path)
+        star_table(typed, table).write.mode("errorifexists").parquet(path)
         written[table.name] = spark.read.parquet(path)
     failures = f"{target.rstrip('/')}/_cast_failures"
-    conversion_failures(messages).write.mode("overwrite").parquet(failures)
+    conversion_failures(messages).write.mode("errorifexists").parquet(failures)
     written["_cast_failures"] = spark.read.parquet(failures)
     return written
 

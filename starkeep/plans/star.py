@@ -57,10 +57,11 @@ def stage_typed(records: DataFrame, folder: str, tables=spec.STAR) -> DataFrame:
     Jobs that build several tables from one topic then parse the JSON once;
     each table reads only its own columns from the staged file (column
     pruning), and the lineage is cut at a written table that survives the
-    loss of executors.  ``folder`` should be in the cluster's shared folder.
+    loss of executors.  ``folder`` must be new and should be in the cluster's
+    shared folder.
     """
     columns = sorted({c.source for t in tables for c in t.columns})
-    typed_messages(records, columns).write.mode("overwrite").parquet(folder)
+    typed_messages(records, columns).write.mode("errorifexists").parquet(folder)
     return records.sparkSession.read.parquet(folder)
 
 

@@ -88,7 +88,8 @@ def check_conforms(spark: SparkSession, path: str, table: spec.TableSpec) -> Non
 
 def create_star_tables(spark: SparkSession, target: str, reset: bool = False) -> DataFrame:
     """Create the six empty tables in ``target``.  Existing tables keep their rows
-    unless ``reset`` asks to drop and recreate them.  Returns their description."""
+    unless ``reset`` asks to drop and recreate them -- which deletes their rows,
+    so it is never the default.  Returns their description."""
     for table in spec.STAR:
         path = table_path(target, table)
         if reset or not table_exists(spark, path):

@@ -24,6 +24,8 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 
 def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one batch's rows to its own folder.  Overwrite replaces only that
+    folder -- the output of an earlier attempt at the same batch."""
     rows.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
