@@ -8,19 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starkeep import spec
-from starkeep.functions.json import is_message, parse_message
 from starkeep.operators.joins import join_small
 from starkeep.operators.numbering import DEFAULT_CHUNK_WIDTH, chunk_offsets, running_max_before
-from starkeep.plans.messages import typed_messages
+from starkeep.plans.messages import records_by_kind, typed_messages
 
 
 def message_records(records: DataFrame) -> DataFrame:
     """Topic records whose value is a message (one JSON object), columns unchanged."""
-    parsed = parse_message(F.col("value"), T.StructType([]))
-    return records.where(F.coalesce(is_message(F.col("value"), parsed), F.lit(False)))
+    return records_by_kind(records, messages=True)
 
 
 def duplicate_messages(records: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:

@@ -71,10 +71,28 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
     )
 
 
+def records_by_kind(records: DataFrame, messages: bool) -> DataFrame:
+    """The records whose value is (``messages=True``) or is not a message,
+    columns unchanged.
+
+    The value is parsed once into a column and rows are kept by expanding a
+    zero- or one-element array, so no Filter can be pushed below the parse and
+    evaluate it twice.
+    """
+    columns = records.columns
+    with_parsed = records.select(*columns, parse_message(F.col("value"), T.StructType([])).alias("_parsed"))
+    flag = F.coalesce(is_message(F.col("value"), F.col("_parsed")), F.lit(False))
+    keep = flag if messages else ~flag
+    row_type = T.StructType(records.schema.fields)
+    kept = F.when(keep, F.array(F.struct(*[F.col(c) for c in columns]))).otherwise(
+        F.array().cast(T.ArrayType(row_type))
+    )
+    return with_parsed.select(F.inline(kept))
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that yield no message, with the reason they were set aside."""
-    parsed = parse_message(F.col("value"), T.StructType([]))
-    return records.where(~F.coalesce(is_message(F.col("value"), parsed), F.lit(False))).select(
+    return records_by_kind(records, messages=False).select(
         "seq", "ts", "value", message_problem(F.col("value")).alias("reason")
     )
 
