@@ -148,3 +148,25 @@ def test_compacted_columns_end_with_seq(spark, topic, scratch):
     _drain(spark, topic["folder"], target, os.path.join(scratch, "cp"))
     compacted = parquet_log.compact(spark, star_job.table_dir(target, "fact_sales"), ["sale_id"], os.path.join(scratch, "c"))
     assert compacted.columns == [*spec.FACT_SALES.column_names, "seq"]
+
+
+def test_read_compacted_plus_later_batches(spark, topic, scratch):
+    # First half of the topic, compact, then the rest: compacted table plus
+    # later batch folders equals reading every folder.
+    target, checkpoint = os.path.join(scratch, "target"), os.path.join(scratch, "cp")
+    files = sorted(os.listdir(topic["folder"]))
+    early = os.path.join(scratch, "feed")
+    os.makedirs(early)
+    for name in files[:3]:
+        os.symlink(os.path.join(topic["folder"], name), os.path.join(early, name))
+    _drain(spark, early, target, checkpoint)
+    table_dir = star_job.table_dir(target, "fact_sales")
+    covered = parquet_log.last_batch(spark, table_dir)
+    compacted = parquet_log.compact(spark, table_dir, ["sale_id"], os.path.join(scratch, "compacted"))
+    for name in files[3:]:
+        os.symlink(os.path.join(topic["folder"], name), os.path.join(early, name))
+    _drain(spark, early, target, checkpoint)
+    both = parquet_log.read_latest(spark, table_dir, ["sale_id"], base=compacted, after_batch=covered)
+    full = parquet_log.read_latest(spark, table_dir, ["sale_id"])
+    assert covered == 2
+    assert sorted(map(tuple, both.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
