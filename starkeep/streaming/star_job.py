@@ -205,7 +205,10 @@ def sink_status(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _write_count_delta(counts_dir: str) -> Callable[[DataFrame, int], None]:
-    def write(new_keys: DataFrame, batch_id: int) -> None:
+    def write(touched: DataFrame, batch_id: int) -> None:
+        # A key touched in this batch is new exactly when it was first seen
+        # in this batch, i.e. its first and last batch times are equal.
+        new_keys = touched.where(F.col("first_seen") == F.col("last_seen"))
         delta = new_keys.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_new"))
         parquet_log.write_batch(delta, counts_dir, batch_id)
 
@@ -221,15 +224,23 @@ def run_table_counts_stream(
     """Keep the six table counts current: each batch publishes how many keys
     it adds per table.
 
-    A streaming ``dropDuplicates`` on (table, key parts) remembers every key in the
-    state store, so a key is counted once however often it recurs; each batch
-    writes its per-table increase to its own folder.
+    A streaming aggregate per (table, key parts) keeps the first and last
+    micro-batch time (``current_timestamp()`` is fixed per batch in a stream)
+    in the state store; in update mode each batch emits the keys it touched,
+    and those whose first time is this batch's are new.  The aggregate is
+    partial before its shuffle, so a hot key is reduced map-side, and a key is
+    counted once however often it recurs.
     """
-    new_keys = star_keys(records).dropDuplicates(["table_name", "k1", "k2"])
+    touched = (
+        star_keys(records)
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy("table_name", "k1", "k2")
+        .agg(F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen"))
+    )
     return (
-        new_keys.writeStream.foreachBatch(_write_count_delta(counts_dir))
+        touched.writeStream.foreachBatch(_write_count_delta(counts_dir))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(**(trigger or {"processingTime": "2 seconds"}))
         .start()
     )
