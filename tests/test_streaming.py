@@ -170,3 +170,28 @@ def test_read_compacted_plus_later_batches(spark, topic, scratch):
     full = parquet_log.read_latest(spark, table_dir, ["sale_id"])
     assert covered == 2
     assert sorted(map(tuple, both.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
+
+
+def test_running_counts_resume_from_checkpoint(spark, topic, scratch):
+    files = sorted(os.listdir(topic["folder"]))
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    counts_dir, checkpoint = os.path.join(scratch, "counts"), os.path.join(scratch, "cp")
+
+    def drain():
+        query = star_job.run_table_counts_stream(
+            read_topic_stream(spark, feed, max_files_per_trigger=1), counts_dir, checkpoint,
+            trigger={"availableNow": True},
+        )
+        query.awaitTermination()
+
+    for name in files[:2]:
+        os.symlink(os.path.join(topic["folder"], name), os.path.join(feed, name))
+    drain()
+    early = dict(tuple(r) for r in star_job.read_table_counts(spark, counts_dir).collect())
+    for name in files[2:]:
+        os.symlink(os.path.join(topic["folder"], name), os.path.join(feed, name))
+    drain()
+    final = dict(tuple(r) for r in star_job.read_table_counts(spark, counts_dir).collect())
+    assert final == {t.name: len(topic["star"][t.name]) for t in spec.STAR}
+    assert all(final[name] >= early[name] for name in final)
