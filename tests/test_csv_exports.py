@@ -75,3 +75,11 @@ def test_feeder_publishes_header_fields_and_number(spark, exports, scratch):
     assert first[2] == {"id": "3", "store_name": "Café", "store_city": "Oslo", "global_sale_id": "3"}
     assert first[3]["store_city"] == "" and first[3]["global_sale_id"] == "4"
     assert "store_city" not in first[4]
+
+
+def test_header_wider_than_read_schema_fails(spark, scratch):
+    _write(scratch, "MOCK_DATA.csv", "a,b,c,id,store_name\n1,2,3,4,5\n")
+    with pytest.raises(Exception, match="max_columns"):
+        read_csv_exports(spark, scratch, fields=["id"], max_columns=3).collect()
+    got = read_csv_exports(spark, scratch, fields=["id", "store_name"], max_columns=8).collect()
+    assert [(r.id, r.store_name) for r in got] == [("4", "5")]
