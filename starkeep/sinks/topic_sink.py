@@ -44,24 +44,19 @@ def publish_to_folder(messages: DataFrame, folder: str, order_col: str = "global
     return start
 
 
-def publish_to_kafka(
-    messages: DataFrame,
-    bootstrap_servers: str,
-    topic: str,
-    ordered: bool = False,
-    order_col: str = "global_sale_id",
-) -> None:
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Send ``value`` to Kafka with acknowledgement by all in-sync replicas.
 
-    A parallel write keeps no order between partitions; ``ordered`` sends from a
-    single sorted partition, for small feeds whose consumers rely on offsets.
-    Needs the spark-sql-kafka package.
+    Executors send in parallel, so offsets need not follow sale numbers.  That
+    does not change the star: within one feeder run every sale number occurs
+    once, and a later run starts after the earlier one has been acknowledged,
+    so every message of a later run still arrives after the earlier run's.
+    The write returns only after all messages are acknowledged.  Needs the
+    spark-sql-kafka package.
     """
-    out = messages.select(F.col("value").cast("string").alias("value"))
-    if ordered:
-        out = messages.repartition(1).sortWithinPartitions(order_col).select(F.col("value").cast("string"))
     (
-        out.write.format("kafka")
+        messages.select(F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("kafka.acks", "all")
         .option("topic", topic)
