@@ -9,7 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from starkeep.session import checkpoint_dir
@@ -50,18 +51,38 @@ def struct_array(**columns) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, names=list(columns))
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path in the cluster's shared folder.  What is written there goes when the
+    session's file system closes, at the end of the application."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return f"{folder}/data"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     This cuts lineage in a way that survives lost executors, and lets adaptive
     execution split hot keys in joins over the result, which it can't do for a
-    side that still is an aggregate on the join key.  The files go when the
-    session's file system closes, at the end of the application.
+    side that still is an aggregate on the join key.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_binary(df: DataFrame, column: str, path: str) -> None:
+    """Writes the binary values of a column as raw bytes to the files of a new folder, one
+    file for each partition, in order.  A newline byte follows each value.
+
+    Spark's text writer does this on any file system the cluster has, with its usual
+    commit of whole tasks, so retried tasks leave nothing behind."""
+    df.select(F.col(column).cast("string")).write.text(path, lineSep="\n")
+
+
+def read_binary(spark: SparkSession, path: str) -> DataFrame:
+    """The files of such a folder, one row each: path and content (binary)."""
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
