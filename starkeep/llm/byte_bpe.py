@@ -6,10 +6,10 @@ symbols: the merge of lowest rank comes first, the leftmost of equal ones; entri
 whose symbols have changed since are skipped when they come up.  Decoding joins the
 vocabulary's byte strings.
 
-Natural text repeats its words, so each worker keeps the ids of up to ``CACHED``
-chunks (white space, or one run of other characters with the space before it; the
-pieces that BPE works on never cross these) and as many pieces.  These caches are
-emptied when full and change nothing but the speed.
+Natural text repeats its words, so each worker keeps the ids of up to
+``CACHED_PIECES`` pieces that BPE has worked on, and of ``CACHED_CHUNKS`` chunks (white
+space, or one run of other characters with the space before it; pieces never cross
+these).  These caches are emptied when full and change nothing but the speed.
 
 The tokenizer's special tokens are recognised in the text, as the tokenizer's own
 library does by default, and no other is added.  A null text counts as empty and has
@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from starkeep.llm.common import text_slices
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHED = 500_000
+CACHED_PIECES = 800_000
+CACHED_CHUNKS = 200_000
 LONGEST_CACHED = 64
 
 #: The published split of a text into the pieces that are encoded one by one.
@@ -45,7 +46,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-_coders: dict[str, Coder] = {}
+_coders: dict[tuple[str, str], Coder] = {}
 
 
 def byte_characters() -> dict[str, int]:
@@ -56,10 +57,10 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in kept} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def keep(cache: dict, key: str, value: bytes) -> None:
+def keep(cache: dict, size: int, key: str, value: bytes) -> None:
     """Stores a value unless its key is long; a full cache starts anew."""
     if len(key) <= LONGEST_CACHED:
-        if len(cache) >= CACHED:
+        if len(cache) >= size:
             cache.clear()
         cache[key] = value
 
@@ -114,9 +115,9 @@ class Coder(dict):
         for piece in PIECES.findall(chunk):
             if (found := self.pieces.get(piece)) is None:
                 found = array("I", self.merge(piece.encode())).tobytes()
-                keep(self.pieces, piece, found)
+                keep(self.pieces, CACHED_PIECES, piece, found)
             ids.append(found)
-        keep(self, chunk, out := b"".join(ids))
+        keep(self, CACHED_CHUNKS, chunk, out := b"".join(ids))
         return out
 
     def encode(self, text: str) -> bytes:
@@ -135,12 +136,12 @@ class Coder(dict):
         return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def coder(tokenizer_json: Broadcast) -> Coder:
+def coder(tokenizer_json: Broadcast, kind: type[Coder] = Coder) -> Coder:
     """This worker's coder for a broadcast tokenizer file."""
-    key = hashlib.sha256(tokenizer_json.value.encode()).hexdigest()
+    key = kind.__name__, hashlib.sha256(tokenizer_json.value.encode()).hexdigest()
     if key not in _coders:
         _coders.clear()
-        _coders[key] = Coder(tokenizer_json.value)
+        _coders[key] = kind(tokenizer_json.value)
     return _coders[key]
 
 
