@@ -70,7 +70,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     side that still is an aggregate on the join key.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,19 +26,16 @@ with equal ids lie next to each other, those without an id come first.
 
 from __future__ import annotations
 
-import os
-import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from starkeep.llm.byte_bpe import CACHED, CHUNKS, LONGEST_CACHED, tokenizer_file
+from starkeep.llm.byte_bpe import Coder, byte_characters, coder, tokenizer_file
 from starkeep.llm.common import read_binary, shared_path, staged, struct_type, text_slices, write_binary
 
 END_ID = 0
@@ -74,67 +71,32 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return np.append(data, np.uint8(0))[at].view("<u4").ravel()[:count]
 
 
-class Encoder:
-    """The published tokenizer; each chunk of text that a worker has met lately is encoded
-    once (chunks are as in ``byte_bpe``, and never share a token)."""
+class LibraryCoder(Coder):
+    """Leaves the merging of each piece to the tokenizers library's BPE model."""
 
     def __init__(self, tokenizer_json: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        odd = {i for i, text in enumerate(texts) if any(token in text for token in self.special)}
-        chunks = [[] if i in odd else CHUNKS.findall(text) for i, text in enumerate(texts)]
-        wanted = set(chain.from_iterable(chunks))
-        if len(self.known) + len(wanted) > 2 * CACHED:
-            self.known.clear()
-        new = [chunk for chunk in wanted if chunk not in self.known]
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((chunk, np.array(x.ids, "<u4").tobytes()) for chunk, x in zip(part, found))
-        out = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for parts in chunks]
-        for chunk in new:
-            if len(chunk) > LONGEST_CACHED:
-                del self.known[chunk]
-        for i in odd:
-            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
-        return out
-
-
-_encoders: dict[int, Encoder] = {}
-
-
-def token_ids(docs: DataFrame, tokenizer) -> DataFrame:
+        super().__init__(tokenizer_json)
+        self.model = Tokenizer.from_str(tokenizer_json).model
+        self.characters = {byte: character for character, byte in byte_characters().items()}
+
+    def merge(self, piece: bytes) -> list[int]:
+        return [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(self.characters))]
+
+
+def token_ids(docs: DataFrame, tokenizer: Broadcast, width: str) -> DataFrame:
     """doc_id and the ids of each whole text with the end id, as a binary column of
-    16-bit integers where the vocabulary allows, else of 32-bit ones."""
+    integers of the given width."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        key = hash(tokenizer.value)
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = Encoder(tokenizer.value)
-        encoder = _encoders[key]
-        width = id_type(encoder.tokenizer.get_vocab_size())
-        return pa.array([
-            np.append(ids, END_ID).astype(width).tobytes()
-            for part in text_slices(texts) for ids in encoder.ids([text.decode() for text in part])
-        ], pa.binary())
+        own = coder(tokenizer, LibraryCoder)
+        ids = (np.frombuffer(own.encode(t.decode()), "<u4") for part in text_slices(texts) for t in part)
+        return pa.array([np.append(x, END_ID).astype(width).tobytes() for x in ids], pa.binary())
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
-def id_type(vocabulary: int) -> str:
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
-
-
-def ranking(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, int]:
+def ranking(tokens: DataFrame, vocabulary: int, width: str) -> tuple[np.ndarray, int]:
     """All ids of the vocabulary, the most frequent one in all documents first, and the
     number of tokens."""
 
@@ -142,7 +104,7 @@ def ranking(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, int]:
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for part in text_slices(batch["ids"]):
-                counts += np.bincount(np.frombuffer(b"".join(part), id_type(vocabulary)), minlength=vocabulary)
+                counts += np.bincount(np.frombuffer(b"".join(part), width), minlength=vocabulary)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": seen, "n": counts[seen]})
 
@@ -178,12 +140,13 @@ def blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
         yield doc_ids, counts, unpack(control, data, tokens)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast) -> None:
     """Encodes every document and writes the files below a new folder ``path``."""
     spark = docs.sparkSession
     vocabulary = Tokenizer.from_str(tokenizer.value).get_vocab_size()
-    tokens = staged(token_ids(docs, tokenizer), "token-ids")
-    ranked, total = ranking(tokens, vocabulary)
+    width = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    tokens = staged(token_ids(docs, tokenizer, width), "token-ids")
+    ranked, total = ranking(tokens, vocabulary, width)
     rank_of = np.empty(vocabulary, "<u4")
     rank_of[ranked] = np.arange(vocabulary)
     sent = spark.sparkContext.broadcast(rank_of)
@@ -193,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer) -> None:
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 doc_ids.append(doc_id)
-                texts.append(sent.value[np.frombuffer(ids.as_buffer(), id_type(vocabulary))])
+                texts.append(sent.value[np.frombuffer(ids.as_buffer(), width)])
                 size += len(texts[-1])
                 if size >= BLOCK_TOKENS:
                     yield pa.record_batch({"block": [block(doc_ids, texts)]})
@@ -242,15 +205,10 @@ def with_starts(found: DataFrame) -> DataFrame:
     return found.join(before, "file").withColumn("start", F.col("before") + F.col("in_file"))
 
 
-@F.arrow_udf(LongType())
-def crc32(values: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(value) for part in text_slices(values) for value in part], pa.int64())
-
-
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Writes all of ``documents`` as token files and reports each document's place, length
     and checksum as read back from them."""
     path = shared_path(spark, "token-files")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer_file(spark, tokenizer_path))
-    found = read_token_files(spark, path).select("file", "doc_id", "in_file", "n_tokens", crc32("ids").alias("ids_crc32"))
+    found = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return with_starts(staged(found, "token-report")).select("doc_id", "start", "n_tokens", "ids_crc32")
