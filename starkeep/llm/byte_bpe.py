@@ -174,6 +174,20 @@ def decoded(ids: Column | str, tokenizer: Broadcast) -> Column:
     return decode(ids)
 
 
+def with_tokens(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """One row per document: doc_id, the number of its ids and the ids as an array."""
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        own = coder(tokenizer)
+        ids = [np.frombuffer(own.encode(t.decode()), "<i4") for part in text_slices(texts) for t in part]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "<i4"), *ids]))
+
+    tokens = docs.select("doc_id", encode("text").alias("token_ids"))
+    return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
+
+
 def round_trip_report(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """One row per document: the number of its ids, and digests of the ids and of the text
     decoded from them."""
