@@ -74,13 +74,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_binary(df: DataFrame, column: str, path: str) -> None:
-    """Writes the binary values of a column as raw bytes to the files of a new folder, one
-    file for each partition, in order.  A newline byte follows each value.
+def write_binary(df: DataFrame, column: str, path: str, values_per_file: int = 0) -> None:
+    """Writes the binary values of a column as raw bytes to the files of a new folder, in
+    order, one file for each partition or ``values_per_file`` values if that isn't 0.  A
+    newline byte follows each value.
 
     Spark's text writer does this on any file system the cluster has, with its usual
     commit of whole tasks, so retried tasks leave nothing behind."""
-    df.select(F.col(column).cast("string")).write.text(path, lineSep="\n")
+    df.select(F.col(column).cast("string")).write.option("maxRecordsPerFile", values_per_file).text(
+        path, lineSep="\n"
+    )
 
 
 def read_binary(spark: SparkSession, path: str) -> DataFrame:
