@@ -168,7 +168,7 @@ def features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
     something else, then words and share of links of the block and of its neighbours."""
     places, words, linked = np.array(blocks, float).reshape(-1, 3).T
     share = linked / np.maximum(words, 1)
-    around = lambda x: [x, np.append(0, x[:-1]), np.append(x[1:], 0)]
+    around = lambda x: [x, np.pad(x, 1)[:-2], np.pad(x, 1)[2:]]
     return np.stack([places == ARTICLE, places >= OTHER, *around(words), *around(share)], axis=1)
 
 
