@@ -112,7 +112,8 @@ class Coder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = []
-        for piece in PIECES.findall(chunk):
+        word = chunk[chunk[0] == " " :].isalpha()  # letters only: one piece
+        for piece in (chunk,) if word else PIECES.findall(chunk):
             if (found := self.pieces.get(piece)) is None:
                 found = array("I", self.merge(piece.encode())).tobytes()
                 keep(self.pieces, CACHED_PIECES, piece, found)
