@@ -60,6 +60,8 @@ LABELLED = {
         free-library/books/download
     """,
 }
+#: A page is blocked when its words make that three times as likely as not.
+BLOCK_ODDS = math.log(3)
 NAME = re.compile("[a-z]+")
 LONGEST_NAME, LONGEST_WORD = 63, 20
 #: What each labelled example adds to a word's share of all text.
@@ -166,7 +168,7 @@ def judged(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataF
 
     rule, says = matching_rule(F.col("host"), F.col("path"), rules)
     scored = urls.join(by_host, "host").withColumn("score", odds("words", "path"))
-    verdict = F.coalesce(says, F.when(F.col("score") > 0, "block").otherwise("allow"))
+    verdict = F.coalesce(says, F.when(F.col("score") > BLOCK_ODDS, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "words", "score")
 
 
