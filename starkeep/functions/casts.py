@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional sign and decimal digits; leading zeros allowed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Optional sign, digits with at most one decimal point, at least one digit.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-# Month and day of one or two digits, a four-digit year, nothing else.
-MDY_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+# Month and day of one or two digits, a four-digit year from 0001 on, nothing else.
+MDY_DATE_TEXT = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 MDY_DATE_FORMAT = "M/d/yyyy"
 
 

@@ -31,6 +31,21 @@ def encode_json(fields: Iterable[str | Column], keep_nulls: bool = True) -> Colu
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false" if keep_nulls else "true"})
 
 
+# One JSON string; possessive, so that long strings need no stack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Whatever comes before the next number outside strings, and that number.
+_BARE_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text with its bare numbers turned into strings of the same characters.
+
+    JSON readers turn ``1.10`` into 1.1 and ``1e2`` into 100.0; a string keeps
+    the text that was sent.
+    """
+    return F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')
+
+
 def parse_message(value: Column, schema: T.StructType) -> Column:
     """Parse ``value`` into ``schema`` plus a corrupt-record flag field.
 
@@ -40,7 +55,7 @@ def parse_message(value: Column, schema: T.StructType) -> Column:
     """
     with_flag = T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
     return F.from_json(
-        value,
+        quote_numbers(value),
         with_flag,
         {
             "mode": "PERMISSIVE",
@@ -50,9 +65,8 @@ def parse_message(value: Column, schema: T.StructType) -> Column:
     )
 
 
-# Closes a one-element JSON array around a value: '[' + value + SENTINEL.
-# The element count is 2 exactly when the value is one complete JSON value
-# with nothing after it (a JSON string holding a NUL character ends the array).
+# Closes a JSON array around a value: '[' + value + SENTINEL.  The second element
+# is the sentinel exactly when the value is one complete JSON value.
 SINGLE_VALUE_SENTINEL = ',"\\u0000"]'
 
 
@@ -60,10 +74,11 @@ def is_single_json_value(value: Column) -> Column:
     """True when ``value`` holds one JSON value and nothing after it.
 
     ``from_json`` stops after the first value and ignores what follows, so
-    ``{..}{..}`` or ``{..} junk`` would pass; wrapped in an array with a
-    sentinel element, such text no longer parses as a two-element array.
+    ``{..}{..}`` or ``{..} junk`` would pass; in an array before a sentinel,
+    such text is no JSON, or something else comes second.
     """
-    return F.json_array_length(F.concat(F.lit("["), value, F.lit(SINGLE_VALUE_SENTINEL))) == 2
+    second = F.get_json_object(F.concat(F.lit("["), value, F.lit(SINGLE_VALUE_SENTINEL)), "$[1]")
+    return F.coalesce(second == F.lit("\0"), F.lit(False))
 
 
 def is_message(value: Column, parsed: Column) -> Column:
@@ -72,7 +87,7 @@ def is_message(value: Column, parsed: Column) -> Column:
         value.isNotNull()
         & parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
-        & F.coalesce(is_single_json_value(value), F.lit(False))
+        & is_single_json_value(value)
     )
 
 
@@ -92,7 +107,7 @@ def message_problem(value: Column) -> Column:
         F.when(value.isNull(), F.lit(PROBLEM_NULL))
         .when(value.rlike(r"^\s*$"), F.lit(PROBLEM_EMPTY))
         .when(
-            parsed_any.isNotNull() & ~F.schema_of_variant(parsed_any).startswith("OBJECT"),
+            is_single_json_value(value) & parsed_any.isNotNull() & ~F.schema_of_variant(parsed_any).startswith("OBJECT"),
             F.lit(PROBLEM_NOT_OBJECT),
         )
         .otherwise(F.lit(PROBLEM_MALFORMED))
