@@ -340,7 +340,7 @@ def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_star(spark: SparkSession, data_dir: str) -> str:
     out = work_dir(spark, "star")
     query = star_job.run_star_stream(
-        _topic_stream(spark, data_dir), f"{out}/target", f"{out}/checkpoint", trigger={"availableNow": True}
+        _topic_stream(spark, data_dir), f"{out}/target", f"{out}/checkpoint", {"availableNow": True}, on_violation="report"
     )
     query.awaitTermination()
     return f"{out}/target"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep import spec
-from starkeep.operators.joins import join_small
 from starkeep.operators.numbering import DEFAULT_CHUNK_WIDTH, chunk_offsets, running_max_before
 from starkeep.plans.messages import records_by_kind, typed_messages
 
@@ -20,16 +19,15 @@ def message_records(records: DataFrame) -> DataFrame:
     return records_by_kind(records, messages=True)
 
 
-def duplicate_messages(records: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def duplicate_messages(records: DataFrame) -> DataFrame:
     """Message texts delivered more than once: count, first and last arrival.
 
     Texts compare exactly; only values that are messages count.  Whole texts
     are shuffled only for candidates: first every value is reduced to a
-    SHA-256 digest and digests seen twice are found (a shuffle of 32-byte
-    keys, reduced map-side), then only records whose digest repeats are
-    checked for being messages and grouped by their exact text.  The repeated
-    digests are broadcast when there are at most ``max_broadcast_rows`` of
-    them (32 bytes each), so the topic's texts are not shuffled to find them.
+    SHA-256 digest and digests seen twice are found (a shuffle of narrow keys,
+    reduced map-side), then only records whose digest repeats are checked for
+    being messages and grouped by their exact text.  Adaptive execution
+    broadcasts the repeated digests when they turn out to be few.
     """
     digest = F.sha2(F.col("value"), 256)
     repeated = (
@@ -39,7 +37,7 @@ def duplicate_messages(records: DataFrame, max_broadcast_rows: int = 2_000_000)
         .where(F.col("_n") >= 2)
         .select("_digest")
     )
-    candidates = join_small(records, repeated, digest == F.col("_digest"), "left_semi", max_rows=max_broadcast_rows)
+    candidates = records.join(repeated, digest == F.col("_digest"), "left_semi")
     return (
         message_records(candidates)
         .groupBy("value")

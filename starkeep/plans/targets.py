@@ -40,8 +40,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 DESCRIPTION_SCHEMA = T.StructType(
@@ -93,7 +95,8 @@ def create_star_tables(spark: SparkSession, target: str, reset: bool = False) ->
     for table in spec.STAR:
         path = table_path(target, table)
         if reset or not table_exists(spark, path):
-            spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(path)
+            mode = "overwrite" if reset else "errorifexists"
+            spark.createDataFrame([], table.schema).write.mode(mode).parquet(path)
     return describe_star(spark)
 
 

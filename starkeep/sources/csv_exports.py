@@ -5,10 +5,13 @@ Exports from different versions name different columns, so the files are read
 without a header and every row is mapped to field names through its own file's
 header row:
 
+* the read schema is as wide as the widest line, so no column is lost;
 * files are read whole (``multiLine``, so quoted newlines survive) and each file
   sits in one partition, where ``monotonically_increasing_id`` is contiguous;
   the row with the smallest id in a file is its header and the others are
   numbered from it, giving record numbers without a sort;
+* the numbered rows are written once to the shared work folder, so headers and
+  records come from the same scan however the files were dealt to tasks;
 * the header per file comes from a grouped ``min_by`` (one row per file, reduced
   map-side), and is joined back by file name;
 * each of the known fields is picked from the cell array at the position its
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkeep import spec
+from starkeep.session import work_dir
 
 DEFAULT_PATTERN = "MOCK_DATA*.csv"
 
@@ -38,7 +42,6 @@ def read_csv_exports(
     folder: str,
     pattern: str = DEFAULT_PATTERN,
     fields: Sequence[str] = spec.CSV_FIELDS,
-    max_columns: int = 128,
     with_header: bool = False,
 ) -> DataFrame:
     """Rows of the files directly in ``folder`` whose name matches ``pattern``.
@@ -49,26 +52,31 @@ def read_csv_exports(
     ``header_fields`` column lists the names the file's header holds.
     Raises ``FileNotFoundError`` when no file matches.
     """
-    cells = [f"_c{i}" for i in range(max_columns)]
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cells])
     path = f"{_glob_escape(folder.rstrip('/'))}/{pattern}"
     try:
-        raw = (
-            spark.read.schema(schema)
-            .options(header="false", multiLine="true", escape='"', quote='"', mode="PERMISSIVE", encoding="UTF-8")
-            .csv(path)
-        )
-        raw.schema
+        lines = spark.read.text(path)
+        lines.schema
     except AnalysisException as exc:
         raise FileNotFoundError(f"no file matching {pattern!r} in {folder}") from exc
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    cells = [f"_c{i}" for i in range((lines.agg(F.max(commas)).first()[0] or 0) + 1)]
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cells])
+    raw = (
+        spark.read.schema(schema)
+        .options(header="false", multiLine="true", escape='"', quote='"', mode="PERMISSIVE", encoding="UTF-8")
+        .options(maxColumns=str(len(cells) + 1))
+        .csv(path)
+    )
 
     # Names in file metadata are URL-encoded; keep '+' literal while decoding.
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    rows = raw.select(
+    staged = work_dir(spark, "csv_rows")
+    raw.select(
         name.alias("file_path"),
         F.monotonically_increasing_id().alias("_row"),
         F.array(*cells).alias("_cells"),
-    )
+    ).write.parquet(staged)
+    rows = spark.read.parquet(staged)
     headers = rows.groupBy("file_path").agg(
         F.min("_row").alias("_header_row"), F.min_by("_cells", "_row").alias("_header")
     )
@@ -79,11 +87,7 @@ def read_csv_exports(
         from_end = F.array_position(F.reverse(header), F.lit(f))
         positions.append(F.when(from_end > 0, size - from_end).otherwise(F.lit(-1)).cast("int").alias(f"_pos_{f}"))
     extra = [F.filter(header, lambda h: h.isNotNull()).alias("header_fields")] if with_header else []
-    # A header wider than the read schema would lose fields silently; fail instead.
-    header_row = F.when(
-        F.get(header, max_columns - 1).isNull(), F.col("_header_row")
-    ).otherwise(F.raise_error(F.lit(f"a file header has {max_columns} or more columns; raise max_columns")))
-    headers = headers.select("file_path", header_row.alias("_header_row"), *positions, *extra)
+    headers = headers.select("file_path", "_header_row", *positions, *extra)
 
     records = rows.join(headers, "file_path").where(F.col("_row") > F.col("_header_row"))
     out = [

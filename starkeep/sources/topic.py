@@ -19,39 +19,24 @@ from starkeep.spec import TOPIC_SCHEMA
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
-    """Every record of an offline topic (a Parquet file or folder, or JSON lines).
-
-    Decoding JSON is the CPU-heavy step of every job.  A topic stored in few
-    large row groups scans as fewer partitions than the cluster has cores, so
-    with ``spread`` such a scan is dealt round-robin over the session's default
-    parallelism first.  A large topic already scans as many partitions and is
-    left as it is (no extra shuffle).
-    """
+def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Every record of an offline topic (a Parquet file or folder, or JSON lines)."""
     reader = spark.read.schema(TOPIC_SCHEMA) if fmt == "json" else spark.read
-    records = reader.format(fmt).load(path).select(*TOPIC_COLUMNS)
-    return spread_narrow_scan(records) if spread else records
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return reader.format(fmt).load(path).select(*TOPIC_COLUMNS)
 
 
 def read_topic_stream(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """An offline topic as a stream that starts at its first record and keeps
-    listening for new files.  Progress is kept by the query's checkpoint."""
+    listening for new files.  Progress is kept by the query's checkpoint; a batch
+    takes ``max_files_per_trigger`` files at most, so the first one is no larger
+    than the others."""
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         # A file stream source lists a folder or a glob; a one-name glob
         # alternation selects exactly this file.
@@ -86,6 +71,7 @@ def read_kafka_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
+        .option("maxOffsetsPerTrigger", "5000000")
     )
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)

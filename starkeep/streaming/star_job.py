@@ -22,6 +22,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +33,6 @@ from starkeep.plans.reports import star_keys, table_names
 from starkeep.plans.star import star_table
 from starkeep.plans.targets import constraint_violations
 from starkeep.sinks import parquet_log
-from starkeep.sources.topic import spread_narrow_scan
 
 QUARANTINE = "_quarantine"
 CAST_FAILURES = "_cast_failures"
@@ -50,8 +50,8 @@ def table_dir(target: str, name: str) -> str:
 class StarBatchWriter:
     """The ``foreachBatch`` function of the star job.
 
-    ``on_violation`` is 'report' (write offending rows to ``_violations`` and
-    go on) or 'fail' (fail the batch before any table is written).
+    ``on_violation`` is 'fail' (fail the batch before any table is written) or
+    'report' (write offending rows to ``_violations`` and go on).
     ``on_table_written(table_name, batch_id)`` is called after each table
     write, for progress reporting (from the writing thread).
     ``parallel_writes`` bounds the writes submitted at once.
@@ -60,7 +60,7 @@ class StarBatchWriter:
     def __init__(
         self,
         target: str,
-        on_violation: str = "report",
+        on_violation: str = "fail",
         on_table_written: Callable[[str, int], None] | None = None,
         parallel_writes: int = 4,
     ) -> None:
@@ -77,7 +77,7 @@ class StarBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # One parse per record serves both the quarantine and the messages.
-        classified = classify_records(spread_narrow_scan(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         messages = messages_of(classified)
         typed = typed_view(messages)
         # Each reduced table is small (one row per key in the batch) and is
@@ -124,7 +124,7 @@ def run_star_stream(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
-    on_violation: str = "report",
+    on_violation: str = "fail",
     on_table_written: Callable[[str, int], None] | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
@@ -170,7 +170,7 @@ def sink_status(spark: SparkSession, target: str) -> DataFrame:
         try:
             log = spark.read.parquet(table_dir(target, t.name))
             log.schema
-        except Exception:
+        except AnalysisException:  # no batch has written the table yet
             continue
         latest = parquet_log.read_latest(spark, table_dir(target, t.name), t.keys)
         written = log.groupBy(F.lit(t.name).alias("table_name")).agg(

@@ -70,7 +70,7 @@ def decode(value):
     if value is None:
         return None
     try:
-        obj = json.loads(value)
+        obj = json.loads(value, parse_int=str, parse_float=str)  # numbers keep their text
     except ValueError:
         return None
     if not isinstance(obj, dict):

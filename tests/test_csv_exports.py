@@ -77,9 +77,8 @@ def test_feeder_publishes_header_fields_and_number(spark, exports, scratch):
     assert "store_city" not in first[4]
 
 
-def test_header_wider_than_read_schema_fails(spark, scratch):
-    _write(scratch, "MOCK_DATA.csv", "a,b,c,id,store_name\n1,2,3,4,5\n")
-    with pytest.raises(Exception, match="max_columns"):
-        read_csv_exports(spark, scratch, fields=["id"], max_columns=3).collect()
-    got = read_csv_exports(spark, scratch, fields=["id", "store_name"], max_columns=8).collect()
-    assert [(r.id, r.store_name) for r in got] == [("4", "5")]
+def test_wide_header_keeps_every_cell(spark, scratch):
+    names = [f"c{i}" for i in range(127)] + ["", "store_name"]
+    _write(scratch, "MOCK_DATA.csv", ",".join(names) + "\n" + ",".join(["x"] * 128 + ["Paws"]) + "\n")
+    got = read_csv_exports(spark, scratch, fields=["c126", "store_name"]).collect()
+    assert [(r.c126, r.store_name) for r in got] == [("x", "Paws")]

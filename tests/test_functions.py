@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starkeep.functions.casts import parse_mdy_date, to_decimal, to_int
 from starkeep.functions.json import decode_message, message_problem
@@ -122,3 +123,32 @@ def test_file_selection(spark, pattern, name, ok):
 
     df = spark.createDataFrame([(name,)], "file_path string")
     assert select_export_files(df, pattern).count() == (1 if ok else 0)
+
+
+@pytest.mark.parametrize(
+    "value, expected",
+    [
+        # Made-up messages, some of them broken on purpose.
+        ('{"id": 1.10}', "1.10"),
+        ('{"id": 1e2}', "1e2"),
+        ('{"x": "a, \\"id\\": 7,", "id": 12345678.50}', "12345678.50"),
+        ('{"x": "' + "\\u00e9" * 50_000 + '", "id": 3}', "3"),
+        ('{"id":"1"},2]', None),
+        ('{"id":"1"},{"id":"2"}] junk', None),
+        ('{"id":01}', None),
+    ],
+)
+def test_message_numbers_and_single_value(spark, value, expected):
+    schema = T.StructType([T.StructField("id", T.StringType())])
+    df = spark.createDataFrame([(value,)], "value string")
+    message = df.select(decode_message(F.col("value"), schema).alias("m")).first().m
+    assert (message and message.id) == expected
+
+
+def test_rejected_values_and_casts(spark):
+    values = ["42 records", "[1] x", "null x", '"a" "b"', "[1]"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    reasons = [r[0] for r in df.select(message_problem(F.col("value"))).collect()]
+    assert reasons == ["malformed"] * 4 + ["not_object"]
+    df = spark.createDataFrame([("41\n", "8\n", "1/1/0000")], "i string, d string, t string")
+    assert tuple(df.select(to_int("i"), to_decimal("d", 10, 2), parse_mdy_date("t")).first()) == (None, None, None)

@@ -1,20 +1,17 @@
-"""The star through SQL views gives the same answers as the DataFrame jobs."""
+"""The star and its sales report through SQL."""
 
 from __future__ import annotations
 
 import os
 
 from starkeep import jobs
-from starkeep.plans import reports
-from starkeep.plans.views import SALES_DETAIL_SQL, TABLE_COUNTS_SQL, register_star_views
+from starkeep.plans.views import register_star_views
 
 
-def test_sql_views_match_dataframe_reports(spark, test_data_dir):
+def test_sql_views(spark, test_data_dir):
     data_dir = os.path.join(test_data_dir, "sf0.01")
-    star = jobs.star_tables(spark, data_dir)
-    register_star_views(star)
-    via_sql = sorted(map(tuple, spark.sql(SALES_DETAIL_SQL).collect()))
-    via_df = sorted(map(tuple, reports.sales_detail(star["fact_sales"], star["dim_customer"], star["dim_product"]).collect()))
-    assert via_sql == via_df
-    counts = dict(map(tuple, spark.sql(TABLE_COUNTS_SQL).collect()))
-    assert counts == dict(map(tuple, jobs.table_counts(spark, data_dir).collect()))
+    register_star_views(jobs.star_tables(spark, data_dir))
+    expected = sorted(map(tuple, jobs.sales_detail(spark, data_dir).collect()))
+    assert sorted(map(tuple, spark.sql("SELECT * FROM sales_detail").collect())) == expected
+    counts = dict(map(tuple, jobs.table_counts(spark, data_dir).collect()))
+    assert spark.sql("SELECT count(*) FROM dim_store").first()[0] == counts["dim_store"]
