@@ -44,12 +44,13 @@ def _assert_star_equal(spark, target, expected):
         assert got == want, t.name
 
 
-def _drain(spark, folder, target, checkpoint, **kwargs):
+def _drain(spark, folder, target, checkpoint, on_violation="report", **kwargs):
     query = star_job.run_star_stream(
         read_topic_stream(spark, folder, max_files_per_trigger=1),
         target,
         checkpoint,
         trigger={"availableNow": True},
+        on_violation=on_violation,
         **kwargs,
     )
     query.awaitTermination()
