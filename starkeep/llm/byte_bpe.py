@@ -6,10 +6,10 @@ symbols: the merge of lowest rank comes first, the leftmost of equal ones; entri
 whose symbols have changed since are skipped when they come up.  Decoding joins the
 vocabulary's byte strings.
 
-Natural text repeats its words, so each worker keeps the ids of up to
-``CACHED_PIECES`` pieces that BPE has worked on, and of ``CACHED_CHUNKS`` chunks (white
-space, or one run of other characters with the space before it; pieces never cross
-these).  These caches are emptied when full and change nothing but the speed.
+Natural text repeats its words, so each worker keeps the ids of recent pieces and of
+chunks (white space, or one run of other characters with the space before it; pieces
+never cross these).  These caches hold a fixed number of entries, about 100 MB, are
+emptied when full and change nothing but the speed.
 
 The tokenizer's special tokens are recognised in the text, as the tokenizer's own
 library does by default, and no other is added.  A null text counts as empty and has
@@ -36,8 +36,6 @@ from pyspark.sql import functions as F
 from starkeep.llm.common import text_slices
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHED_PIECES = 800_000
-CACHED_CHUNKS = 200_000
 LONGEST_CACHED = 64
 
 #: The published split of a text into the pieces that are encoded one by one.
@@ -58,8 +56,8 @@ def byte_characters() -> dict[str, int]:
 
 
 def keep(cache: dict, size: int, key: str, value: bytes) -> None:
-    """Stores a value unless its key is long; a full cache starts anew."""
-    if len(key) <= LONGEST_CACHED:
+    """Stores a value unless its key is long; a cache of ``size`` entries starts anew."""
+    if size and len(key) <= LONGEST_CACHED:
         if len(cache) >= size:
             cache.clear()
         cache[key] = value
@@ -69,6 +67,8 @@ class Coder(dict):
     """Encodes and decodes with one vocabulary.  As a dictionary it maps chunks to their
     ids, as little-endian 32-bit integers."""
 
+    pieces_kept, chunks_kept = 500_000, 100_000
+
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         to_byte = byte_characters()
@@ -116,9 +116,9 @@ class Coder(dict):
         for piece in (chunk,) if word else PIECES.findall(chunk):
             if (found := self.pieces.get(piece)) is None:
                 found = array("I", self.merge(piece.encode())).tobytes()
-                keep(self.pieces, CACHED_PIECES, piece, found)
+                keep(self.pieces, self.pieces_kept, piece, found)
             ids.append(found)
-        keep(self, CACHED_CHUNKS, chunk, out := b"".join(ids))
+        keep(self, self.chunks_kept, chunk, out := b"".join(ids))
         return out
 
     def encode(self, text: str) -> bytes:

@@ -72,7 +72,10 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
 
 
 class LibraryCoder(Coder):
-    """Leaves the merging of each piece to the tokenizers library's BPE model."""
+    """Leaves the merging of each piece to the tokenizers library's BPE model, which is quick
+    enough to keep chunks only."""
+
+    pieces_kept, chunks_kept = 0, 300_000
 
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
