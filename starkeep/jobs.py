@@ -199,6 +199,22 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.constraint_violations(star_tables(spark, data_dir))
 
 
+def store_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals of each store key, and of its city however it is spelt."""
+    return reports.store_sales_by_city(fact_sales(spark, data_dir))
+
+
+def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per month and product category, with previous month and year to date."""
+    s = star_tables(spark, data_dir, (spec.FACT_SALES, spec.DIM_PRODUCT))
+    return reports.monthly_category_sales(s["fact_sales"], s["dim_product"])
+
+
+def missing_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of sale numbers that no sale carries."""
+    return reports.missing_sale_ids(fact_sales(spark, data_dir))
+
+
 # Targets -------------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,3 +222,60 @@ def orphan_facts(
         .unionByName(_dimension_keys("store", store, ["store_name", "store_city"]))
     )
     return refs.join(dims, ["reference", "key_parts"], "left_anti").select("sale_id", "reference", "ref_key")
+
+
+def _totals() -> list[F.Column]:
+    money = F.sum(F.coalesce("sale_total_price", F.lit(0))).cast("decimal(22,2)")
+    return [
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum(F.coalesce("sale_quantity", F.lit(0)).cast("long")).alias("total_quantity"),
+        money.alias("total_sales"),
+    ]
+
+
+def store_sales_by_city(fact: DataFrame) -> DataFrame:
+    """Sales totals per store key.  ``n_spellings`` counts the keys of one store whose
+    cities differ only in case or surrounding spaces, ``joint_sales`` adds them up: a
+    city spelt in two ways splits a store's sales."""
+    stores = fact.where("store_name IS NOT NULL AND store_city IS NOT NULL").groupBy("store_name", "store_city").agg(*_totals())
+    one_city = Window.partitionBy("store_name", F.lower(F.trim("store_city")))
+    return stores.withColumn("n_spellings", F.count(F.lit(1)).over(one_city)).withColumn(
+        "joint_sales", F.sum("total_sales").over(one_city).cast("decimal(22,2)")
+    )
+
+
+def monthly_category_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Sales per month and current product category, with the category's sales in the
+    month before and its running total of the year."""
+    dated = fact.where("sale_date IS NOT NULL").withColumn("month", F.trunc("sale_date", "month"))
+    # Reduced to one row per product and month before the join, so no product is hot in it.
+    by_product = dated.groupBy("month", "product_id").agg(*_totals())
+    joined = by_product.join(product.select("product_id", "category"), "product_id", "left")
+    months = joined.groupBy("month", "category").agg(
+        F.sum("n_sales").alias("n_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"),
+    )
+    by_month = Window.partitionBy("category").orderBy("month")
+    is_next = F.lag("month").over(by_month) == F.add_months("month", -1)
+    this_year = Window.partitionBy("category", F.year("month")).orderBy("month")
+    zero = F.lit(0).cast("decimal(22,2)")
+    return months.withColumn(
+        "previous_sales", F.when(is_next, F.lag("total_sales").over(by_month)).otherwise(zero)
+    ).withColumn("year_sales", F.sum("total_sales").over(this_year).cast("decimal(22,2)"))
+
+
+def missing_sale_ids(fact: DataFrame, width: int = 1 << 20) -> DataFrame:
+    """Runs of sale numbers, counted from 1, that no sale carries: sales lost on the way.
+
+    Gaps are found within ranges of ``width`` numbers; a gap across ranges shows between
+    the last number of one range and the first of the next one that has any."""
+    ids = fact.where("sale_id >= 1").select(F.col("sale_id").cast("long").alias("id"))
+    ids = ids.withColumn("part", F.expr(f"id div {width}"))
+    inner = ids.withColumn("before", F.lag("id").over(Window.partitionBy("part").orderBy("id"))).where("before IS NOT NULL")
+    ends = ids.groupBy("part").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    earlier = F.lag("last", 1, 0).over(Window.orderBy("part"))  # one row a range
+    outer = ends.withColumn("before", earlier.cast("long"))
+    gaps = inner.select("before", "id").union(outer.select("before", "id")).where("id > before + 1")
+    first, last = F.col("before") + 1, F.col("id") - 1
+    return gaps.select(first.alias("first_id"), last.alias("last_id"), (last - first + 1).alias("n_missing"))

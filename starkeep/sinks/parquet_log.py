@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starkeep.operators.latest import latest_by_key
 
 BATCH_COLUMN = "batch_id"
+UPTO_COLUMN = "upto_batch"
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:
@@ -31,10 +32,21 @@ def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def read_log(spark: SparkSession, table_dir: str, after_batch: int | None = None) -> DataFrame | None:
+def read_states(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The compacted states in a folder, told apart by ``upto_batch``, or None."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+
+
+def read_log(
+    spark: SparkSession, table_dir: str, after_batch: int | None = None, upto_batch: int | None = None
+) -> DataFrame | None:
     """All batch folders of a table (with ``seq``), or None before the first
-    batch.  With ``after_batch`` only later folders are read (the filter on
-    the folder column prunes the others without opening them)."""
+    batch.  With ``after_batch`` only later folders are read, with ``upto_batch``
+    only those up to it (the filter on the folder column prunes the others
+    without opening them)."""
     try:
         df = spark.read.parquet(table_dir)
         df.schema
@@ -44,6 +56,8 @@ def read_log(spark: SparkSession, table_dir: str, after_batch: int | None = None
         return df
     if after_batch is not None:
         df = df.where(F.col(BATCH_COLUMN) > F.lit(after_batch))
+    if upto_batch is not None:
+        df = df.where(F.col(BATCH_COLUMN) <= F.lit(upto_batch))
     return df.drop(BATCH_COLUMN)
 
 
@@ -65,6 +79,7 @@ def read_latest(
     keep_order: bool = False,
     base: DataFrame | None = None,
     after_batch: int | None = None,
+    upto_batch: int | None = None,
 ) -> DataFrame | None:
     """The current table: per key the row with the greatest ``order``.
 
@@ -73,7 +88,7 @@ def read_latest(
     reading stays proportional to the table plus recent batches however long
     the stream has run.
     """
-    log = read_log(spark, table_dir, after_batch)
+    log = read_log(spark, table_dir, after_batch, upto_batch)
     if base is not None:
         base = base.select(*log.columns) if log is not None else base
         log = base if log is None else base.unionByName(log)

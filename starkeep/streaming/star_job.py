@@ -145,11 +145,43 @@ def run_star_stream(
     return stream.start()
 
 
+def compacted_dir(target: str, name: str) -> str:
+    return f"{target.rstrip('/')}/_compacted/{name}"
+
+
+def last_compacted(spark: SparkSession, target: str, name: str) -> tuple[DataFrame | None, int | None]:
+    """The newest compacted state of a table (with ``seq``) and the last batch in it."""
+    states = parquet_log.read_states(spark, compacted_dir(target, name))
+    if states is None:
+        return None, None
+    upto = states.agg(F.max(parquet_log.UPTO_COLUMN)).first()[0]
+    return states.where(F.col(parquet_log.UPTO_COLUMN) == upto).drop(parquet_log.UPTO_COLUMN), upto
+
+
+def compact_star(spark: SparkSession, target: str) -> None:
+    """Write each table's current state next to its batch folders, from the last such state
+    and the batches since.  Run it now and then, in any job of its own: ``read_star`` then
+    opens only later batches.  Nothing is deleted."""
+    for t in spec.STAR:
+        last = parquet_log.last_batch(spark, table_dir(target, t.name))
+        base, upto = last_compacted(spark, target, t.name)
+        if last is None or last == upto:
+            continue
+        state = parquet_log.read_latest(
+            spark, table_dir(target, t.name), t.keys, keep_order=True, base=base, after_batch=upto, upto_batch=last
+        )
+        state.write.parquet(f"{compacted_dir(target, t.name)}/{parquet_log.UPTO_COLUMN}={last}")
+
+
 def read_star(spark: SparkSession, target: str, keep_seq: bool = False) -> dict[str, DataFrame]:
-    """The current six tables of a star target (empty tables before any batch)."""
+    """The current six tables of a star target (empty tables before any batch): the last
+    compacted state, if there is one, and the batches written since."""
     out = {}
     for t in spec.STAR:
-        latest = parquet_log.read_latest(spark, table_dir(target, t.name), t.keys, keep_order=keep_seq)
+        base, upto = last_compacted(spark, target, t.name)
+        latest = parquet_log.read_latest(
+            spark, table_dir(target, t.name), t.keys, keep_order=keep_seq, base=base, after_batch=upto
+        )
         if latest is None:
             schema = t.schema.add("seq", "long") if keep_seq else t.schema
             latest = spark.createDataFrame([], schema)

@@ -196,3 +196,22 @@ def test_running_counts_resume_from_checkpoint(spark, topic, scratch):
     final = dict(tuple(r) for r in star_job.read_table_counts(spark, counts_dir).collect())
     assert final == {t.name: len(topic["star"][t.name]) for t in spec.STAR}
     assert all(final[name] >= early[name] for name in final)
+
+
+def test_read_star_skips_compacted_batches(spark, topic, scratch):
+    target, checkpoint = os.path.join(scratch, "target"), os.path.join(scratch, "cp")
+    files = sorted(os.listdir(topic["folder"]))
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for part in (files[:3], files[3:5], files[5:]):
+        for name in part:
+            os.symlink(os.path.join(topic["folder"], name), os.path.join(feed, name))
+        _drain(spark, feed, target, checkpoint)
+        if part != files[5:]:
+            star_job.compact_star(spark, target)
+    star = star_job.read_star(spark, target)
+    read = {path for t in spec.STAR for path in star[t.name].inputFiles()}
+    assert not any(f"batch_id={i}/" in path for path in read for i in range(5))
+    for t in spec.STAR:
+        want = sorted((tuple(r[c] for c in t.column_names) for r in topic["star"][t.name].values()), key=_key)
+        assert sorted((tuple(r) for r in star[t.name].collect()), key=_key) == want
