@@ -73,49 +73,60 @@ class Model:
         stay = np.eye(STATES) * 10 * STATES
         return cls.from_counts(np.ones(STATES), stay + 1, random.gamma(1.0, size=(CLASSES + 1, STATES)))
 
-    def forward(self, symbols, first, length, keep=None) -> np.ndarray:
-        """The natural log of each sequence's likelihood.  Sequences lie in ``symbols`` from
-        ``first`` on and are sorted by falling length; all advance together.  ``keep`` (states,
-        scales) receives the scaled values of every position."""
-        total, going = np.zeros(len(first)), len(first) - np.cumsum(np.bincount(length))
-        now = None
-        for t in range(length[0] if len(length) else 0):
-            at = first[: going[t]] + t
-            now = (self.start if now is None else now[: len(at)] @ self.move) * self.emit[symbols[at]]
-            scale = now.sum(axis=1)
-            now /= scale[:, None]
-            total[: len(at)] += np.log(scale)
-            if keep:
-                keep[0][at], keep[1][at] = now, scale
-        return total
-
-    def expected(self, symbols, first, length) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def forward(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The forward recursion over sequences that advance together: the natural log of each
+        one's likelihood, and for every position the scaled states and the scale."""
+        states, scales, now = self.emit[by_step.symbols], np.empty(len(by_step.symbols)), None
+        for at in by_step.slices:
+            here = states[at]
+            here *= self.start if now is None else now[: len(here)] @ self.move
+            np.sum(here, axis=1, out=scales[at])
+            here /= scales[at, None]
+            now = here
+        return np.bincount(by_step.sequence, np.log(scales), by_step.count), states, scales
+
+    def expected(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected counts of first states, moves, and classes by state."""
-        states, scales = np.empty((len(symbols), STATES)), np.empty(len(symbols))
-        self.forward(symbols, first, length, (states, scales))
-        going, moves = len(first) - np.cumsum(np.bincount(length)), np.zeros((STATES, STATES))
-        later = np.ones((len(first), STATES))
-        for t in range(length[0] - 2, -1, -1):
-            more = going[t + 1]
-            at = first[:more] + t
-            ahead = self.emit[symbols[at + 1]] * later[:more] / scales[at + 1][:, None]
-            moves += states[at].T @ ahead
-            later[:more] = ahead @ self.move.T
-            states[at] *= later[:more]
-        emit = np.stack([np.bincount(symbols, states[:, s], CLASSES + 1) for s in range(STATES)], axis=1)
-        return states[first].sum(axis=0), moves * self.move, emit
-
-
-def groups(tokens: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of a block in groups of similar length: their numbers, their tokens joined, and
-    where each text begins there and its length."""
+        _, states, scales = self.forward(by_step)
+        ahead = self.emit[by_step.symbols]
+        ahead /= scales[:, None]
+        moves, back = np.zeros((STATES, STATES)), self.move.T.copy()
+        for at, after in zip(by_step.slices[-2::-1], by_step.slices[:0:-1]):
+            following, here = ahead[after], states[at][: after.stop - after.start]
+            moves += here.T @ following
+            later = following @ back
+            here *= later
+            ahead[at][: len(later)] *= later
+        emit = np.stack([np.bincount(by_step.symbols, states[:, s], CLASSES + 1) for s in range(STATES)], axis=1)
+        return states[by_step.slices[0]].sum(axis=0), moves * self.move, emit
+
+
+class Steps:
+    """Sequences laid out by step: the first symbols of all, then the second ones, and so on.
+    ``length`` falls from one sequence to the next, so those that go on come first and each
+    step is one slice."""
+
+    def __init__(self, symbols: np.ndarray, length: np.ndarray):
+        self.count = len(length)
+        going = self.count - np.cumsum(np.bincount(length))[:-1]
+        ends = np.cumsum(going)
+        self.slices = [slice(end - n, end) for n, end in zip(going.tolist(), ends.tolist())]
+        sequence = np.repeat(np.arange(self.count), length)
+        step = np.arange(len(symbols)) - np.repeat(np.cumsum(length) - length, length)
+        place = (ends - going)[step] + sequence
+        self.symbols, self.sequence = np.empty_like(symbols), np.empty_like(sequence)
+        self.symbols[place], self.sequence[place] = symbols, sequence
+
+
+def groups(tokens: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, Steps]]:
+    """The texts of a block in groups of similar length: their numbers and their tokens."""
     first = np.cumsum(length) - length
     order = np.argsort(-length, kind="stable")
     part = (np.cumsum(length[order]) - length[order]) // GROUP_TOKENS
     for texts in np.split(order, np.flatnonzero(np.diff(part)) + 1) if len(order) else []:
         own = length[texts]
         begin = np.cumsum(own) - own
-        yield texts, tokens[np.repeat(first[texts] - begin, own) + np.arange(own.sum())], begin, own
+        yield texts, Steps(tokens[np.repeat(first[texts] - begin, own) + np.arange(own.sum())], own)
 
 
 def as_blocks(docs: DataFrame) -> DataFrame:
@@ -170,8 +181,8 @@ def train(blocks: DataFrame) -> Model:
 
     def count(model: Model, symbols: np.ndarray, length: np.ndarray) -> np.ndarray:
         total = np.zeros(STATES * (1 + STATES + CLASSES + 1))
-        for _, own, begin, size in groups(symbols, length):
-            total += np.concatenate([part.ravel() for part in model.expected(own, begin, size)])
+        for _, by_step in groups(symbols, length):
+            total += np.concatenate([part.ravel() for part in model.expected(by_step)])
         return total
 
     def updated(total: np.ndarray) -> Model:
@@ -244,8 +255,8 @@ def score(docs: DataFrame) -> DataFrame:
                 per_text = lambda values: np.bincount(text, values[tokens], minlength=len(length))
                 counted = per_text(np.log10(seen + 1))
                 likelihood = np.zeros(len(length))
-                for texts, own, begin, size in groups(kinds[tokens], length):
-                    likelihood[texts] = model.forward(own, begin, size) / np.log(10)
+                for texts, by_step in groups(kinds[tokens], length):
+                    likelihood[texts] = model.forward(by_step)[0] / np.log(10)
                 yield pa.record_batch({
                     "doc_id": batch["doc_ids"][row].values, "held_out": batch["held_out"][row].values,
                     "n_tokens": length, "n_known": per_text(seen > 0).astype(np.int64),

@@ -161,7 +161,7 @@ def test_curve_visits_neighbours(dimensions, bits):
 def test_forward_recursion_is_exact():
     model = hidden_markov.Model.random()
     symbols = np.array([5, 9, 5, 4096, 7, 4096])
-    whole = model.forward(symbols, np.array([0, 4]), np.array([4, 2]))
+    whole, _, _ = model.forward(hidden_markov.Steps(symbols, np.array([4, 2])))
     for start, length, got in ((0, 4, whole[0]), (4, 2, whole[1])):
         state = model.start * model.emit[symbols[start]]
         for symbol in symbols[start + 1 : start + length]:
