@@ -140,6 +140,17 @@ def feed_to_topic_folder(spark, csv_folder: str, topic_folder: str, pattern: str
     return messages
 
 
+def feed_to_kafka(
+    spark, csv_folder: str, bootstrap_servers: str, topic: str, run: int, pattern: str = DEFAULT_PATTERN
+) -> None:
+    """The feeder job: the same messages, sent to a Kafka topic as feeder run ``run``."""
+    from starkeep.sinks.topic_sink import publish_to_kafka
+    from starkeep.sources.csv_exports import read_csv_exports
+
+    scanned = read_csv_exports(spark, csv_folder, pattern, with_header=True)
+    publish_to_kafka(feed_messages(number_records(scanned)), bootstrap_servers, topic, run)
+
+
 def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PATTERN) -> dict[str, DataFrame]:
     """Build the star straight from the export files, as the feeder followed
     by the streaming job would, without a topic.

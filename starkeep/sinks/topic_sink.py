@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.sources.topic import RUN_HEADER
 from starkeep.spec import TOPIC_SCHEMA
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
@@ -44,21 +45,26 @@ def publish_to_folder(messages: DataFrame, folder: str, order_col: str = "global
     return start
 
 
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, run: int) -> None:
     """Send ``value`` to Kafka with acknowledgement by all in-sync replicas.
 
-    Executors send in parallel, so offsets need not follow sale numbers.  That
-    does not change the star: within one feeder run every sale number occurs
-    once, and a later run starts after the earlier one has been acknowledged,
-    so every message of a later run still arrives after the earlier run's.
-    The write returns only after all messages are acknowledged.  Needs the
-    spark-sql-kafka package.
+    Executors send in parallel, so offsets don't follow sale numbers.  Each
+    message carries ``run``, the number of this feeder run, in a header: with
+    the sale number it gives the order of sending (``sources.topic.sent_order``).
+    Use a greater number for every run.  Needs the spark-sql-kafka package.
     """
     (
-        messages.select(F.col("value").cast("string").alias("value"))
+        kafka_messages(messages, run)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("kafka.acks", "all")
+        .option("includeHeaders", "true")
         .option("topic", topic)
         .save()
     )
+
+
+def kafka_messages(messages: DataFrame, run: int) -> DataFrame:
+    """Messages with the columns that the Kafka writer takes."""
+    header = F.struct(F.lit(RUN_HEADER).alias("key"), F.lit(str(run)).cast("binary").alias("value"))
+    return messages.select(F.col("value").cast("string").alias("value"), F.array(header).alias("headers"))

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from starkeep.spec import TOPIC_SCHEMA
 
+#: The message header that holds the number of the feeder run, and the room for sale numbers in a run.
+RUN_HEADER = "feeder_run"
+SALES_PER_RUN = 1 << 40
+
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
@@ -48,6 +52,14 @@ def _glob_escape(text: str) -> str:
     return "".join(f"\\{ch}" if ch in "*?[]{},\\" else ch for ch in text)
 
 
+def sent_order() -> F.Column:
+    """The order in which feeder runs sent their messages, over the Kafka columns
+    ``value`` and ``headers``: by run, then by sale number, whatever the offsets."""
+    run = F.filter("headers", lambda h: h["key"] == RUN_HEADER)[0]["value"].cast("string").cast("long")
+    number = F.get_json_object(F.col("value").cast("string"), "$.global_sale_id").cast("long")
+    return run * F.lit(SALES_PER_RUN) + number
+
+
 def read_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -61,8 +73,8 @@ def read_kafka_stream(
     ``seq`` defaults to the offset, which orders arrivals only within one
     partition.  For a topic with several partitions pass an expression over
     the Kafka columns (``value``, ``timestamp``, ``partition``, ``offset``)
-    that is unique and increases in arrival order across partitions, e.g. a
-    sequence the producer writes into each message.  Needs the
+    that is unique and increases in arrival order across partitions:
+    ``sent_order()`` for messages that this library's feeder has sent.  Needs the
     spark-sql-kafka package on the classpath.
     """
     reader = (
@@ -72,6 +84,7 @@ def read_kafka_stream(
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
         .option("maxOffsetsPerTrigger", "5000000")
+        .option("includeHeaders", "true")
     )
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
