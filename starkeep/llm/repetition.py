@@ -146,7 +146,9 @@ def repetition(texts: pa.Array) -> pa.Array:
 
 def repetition_report(docs: DataFrame) -> DataFrame:
     """One row per document: its id, the repetition measures and whether it stays."""
-    return docs.select("doc_id", repetition("text").alias("measures")).select("doc_id", "measures.*")
+    measures = docs.select("doc_id", repetition("text").alias("measures")).select("doc_id", "measures.*")
+    shares = ["line_share", "ngram_share"]
+    return measures.select(*[name for name in measures.columns if name not in shares], *shares)
 
 
 def drop_repetitive(docs: DataFrame) -> DataFrame:
