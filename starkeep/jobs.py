@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starkeep import spec
 from starkeep.operators.latest import upsert
 from starkeep.plans import audits, feeder, messages, reports, star, targets
-from starkeep.session import work_dir
+from starkeep.session import temporary_dir, work_dir
 from starkeep.sinks import parquet_log
 from starkeep.sources.topic import read_topic, read_topic_stream
 from starkeep.streaming import star_job
@@ -142,12 +142,12 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_tables(spark: SparkSession, data_dir: str, tables=spec.STAR) -> dict[str, DataFrame]:
     """The given star tables, from one decode of the topic staged as a typed
     Parquet table in the shared work folder."""
-    staged = star.stage_typed(topic_records(spark, data_dir), work_dir(spark, "typed"), tables)
+    staged = star.stage_typed(topic_records(spark, data_dir), temporary_dir(spark, "typed"), tables)
     return star.star_from_staged(staged, tables)
 
 
 def _staged_typed(spark: SparkSession, data_dir: str, tables=spec.STAR) -> DataFrame:
-    return star.stage_typed(topic_records(spark, data_dir), work_dir(spark, "typed"), tables)
+    return star.stage_typed(topic_records(spark, data_dir), temporary_dir(spark, "typed"), tables)
 
 
 # Reports -------------------------------------------------------------------------

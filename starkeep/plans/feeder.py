@@ -162,10 +162,10 @@ def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PA
     """
     from starkeep.plans.messages import conversion_failures, typed_view
     from starkeep.plans.star import star_table
-    from starkeep.session import work_dir
+    from starkeep.session import temporary_dir
     from starkeep.sources.csv_exports import read_csv_exports
 
-    numbered = work_dir(spark, "numbered_records")
+    numbered = temporary_dir(spark, "numbered_records")
     number_records(read_csv_exports(spark, csv_folder, pattern)).write.parquet(numbered)
     messages = records_as_messages(spark.read.parquet(numbered))
     typed = typed_view(messages)

@@ -64,6 +64,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def temporary_dir(spark: SparkSession, name: str) -> str:
+    """Like ``work_dir``, for intermediate tables: what is written there goes when the
+    application ends."""
+    folder = work_dir(spark, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/data"
+
+
 def literal_frame(spark: SparkSession, rows: list[tuple], schema) -> "DataFrame":
     """A small DataFrame of constant rows built from literals in the JVM, so no
     Python worker is started for it.  ``schema`` is a StructType."""

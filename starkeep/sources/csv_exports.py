@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkeep import spec
-from starkeep.session import work_dir
+from starkeep.session import temporary_dir
 
 DEFAULT_PATTERN = "MOCK_DATA*.csv"
 
@@ -70,7 +70,7 @@ def read_csv_exports(
 
     # Names in file metadata are URL-encoded; keep '+' literal while decoding.
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    staged = work_dir(spark, "csv_rows")
+    staged = temporary_dir(spark, "csv_rows")
     raw.select(
         name.alias("file_path"),
         F.monotonically_increasing_id().alias("_row"),
