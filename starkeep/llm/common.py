@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from starkeep.session import checkpoint_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
