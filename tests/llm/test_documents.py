@@ -130,6 +130,19 @@ def test_near_copies(spark, odd_docs):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4, 6, 7, 8]
 
 
+def test_near_copies_within_a_template(spark):
+    """Forms that are 0.76 alike; two each also share an entry, which makes them 0.83 alike."""
+    form, made = prose(13, 300), []
+    for i in range(600):
+        made.append((i, " ".join(form[:90] + prose(1000 + i // 2, 9) + form[99:200] + prose(2000 + i, 23) + form[223:])))
+    windows = [{tuple(words[k : k + 5]) for k in range(296)} for _, text in made for words in [text.split()]]
+    alike = lambda i, j: len(windows[i] & windows[j]) / len(windows[i] | windows[j])
+    pairs = {(i, j) for i in range(600) for j in range(i) if alike(i, j) >= 0.8}
+    assert pairs == {(i + 1, i) for i in range(0, 600, 2)}
+    rows = near_copies.near_copy_report(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.class_id) for row in rows if not row.kept} == pairs
+
+
 def test_similarity_of_weighted_sets():
     chosen = np.random.default_rng(1)
     a, b = np.arange(0, 40), np.arange(10, 50)
