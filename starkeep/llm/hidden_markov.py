@@ -7,7 +7,7 @@ within its class:
 *   The classes come from a hidden Markov model of ``STATES`` states.  In each round of
     Baum-Welch every partition runs the forward and backward recursions over its whole texts;
     Spark adds up the expected counts, and only these (states times classes) reach the driver.
-    The first values come from the same training on up to ``START_TOKENS`` tokens.
+    Rounds go on until a token's mean log-likelihood rises by less than ``LEAST_GAIN``.
 *   Words within a class are counted over all training texts; each class keeps the weight of
     one word for all unseen ones, so the probabilities add up to 1.
 
@@ -38,9 +38,7 @@ from starkeep.llm.repetition import Numbers
 
 STATES = 8
 CLASSES = 4096
-ROUNDS = 3
-START_ROUNDS = 25
-START_TOKENS = 300_000
+LEAST_GAIN = 1e-4
 BLOCK_BYTES = 16 << 20
 GROUP_TOKENS = 400_000
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -85,9 +83,9 @@ class Model:
             now = here
         return np.bincount(by_step.sequence, np.log(scales), by_step.count), states, scales
 
-    def expected(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of first states, moves, and classes by state."""
-        _, states, scales = self.forward(by_step)
+    def expected(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The log-likelihood, and expected counts of first states, moves, and classes by state."""
+        likelihood, states, scales = self.forward(by_step)
         ahead = self.emit[by_step.symbols]
         ahead /= scales[:, None]
         moves, back = np.zeros((STATES, STATES)), self.move.T.copy()
@@ -98,7 +96,7 @@ class Model:
             here *= later
             ahead[at][: len(later)] *= later
         emit = np.stack([np.bincount(by_step.symbols, states[:, s], CLASSES + 1) for s in range(STATES)], axis=1)
-        return states[by_step.slices[0]].sum(axis=0), moves * self.move, emit
+        return likelihood.sum(keepdims=True), states[by_step.slices[0]].sum(axis=0), moves * self.move, emit
 
 
 class Steps:
@@ -179,48 +177,27 @@ def train(blocks: DataFrame) -> Model:
             training = ~batch["held_out"][row].values.to_numpy(zero_copy_only=False)
             yield classes(words.copy())[tokens[np.repeat(training, length)]], length[training]
 
-    def count(model: Model, symbols: np.ndarray, length: np.ndarray) -> np.ndarray:
-        total = np.zeros(STATES * (1 + STATES + CLASSES + 1))
-        for _, by_step in groups(symbols, length):
-            total += np.concatenate([part.ravel() for part in model.expected(by_step)])
-        return total
-
-    def updated(total: np.ndarray) -> Model:
-        start, move, emit = np.split(total, [STATES, STATES + STATES**2])
-        return Model.from_counts(start, move.reshape(STATES, STATES), emit.reshape(-1, STATES))
-
-    share = START_TOKENS // max(blocks.count(), 1) + 1
-
-    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for symbols, length in sequences(batch):
-                length = length[: np.searchsorted(np.cumsum(length), share) + 1]
-                symbols = symbols[: min(length.sum(), 2 * share)].astype(np.int32)
-                yield pa.record_batch({"symbols": pa.array([symbols.tobytes()], pa.binary())})
-
-    model = Model.random()
-    found = [np.frombuffer(bytes(row[0]), np.int32) for row in blocks.mapInArrow(some, "symbols binary").collect()]
-    symbols = np.concatenate([np.empty(0, np.int32), *found])
-    ends = np.flatnonzero(np.append(symbols[:-1] == CLASSES, True)) + 1 if len(symbols) else np.empty(0, int)
-    for _ in range(START_ROUNDS if len(symbols) else 0):
-        model = updated(count(model, symbols, np.diff(ends, prepend=0)))
-
-    for _ in range(ROUNDS):
+    size = 1 + STATES * (1 + STATES + CLASSES + 1)
+    model, before = Model.random(), -np.inf
+    while True:
         sent = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(STATES * (1 + STATES + CLASSES + 1))
+            total = np.zeros(size)
             for batch in batches:
                 for symbols, length in sequences(batch):
-                    total += count(sent.value, symbols, length)
-            yield pa.record_batch({"cell": np.arange(len(total)), "n": total})
+                    for _, by_step in groups(symbols, length):
+                        total += np.concatenate([part.ravel() for part in sent.value.expected(by_step)])
+            yield pa.record_batch({"cell": np.arange(size), "n": total})
 
-        cells = blocks.mapInArrow(expect, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect()
-        total = np.zeros(STATES * (1 + STATES + CLASSES + 1))
-        for cell, n in cells:
+        total = np.zeros(size)
+        for cell, n in blocks.mapInArrow(expect, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
             total[cell] = n
-        model = updated(total)
-    return model
+        likelihood, start, move, emit = np.split(total, [1, 1 + STATES, 1 + STATES + STATES**2])
+        if likelihood[0] - before <= LEAST_GAIN * emit.sum():
+            return model
+        before = likelihood[0]
+        model = Model.from_counts(start, move.reshape(STATES, STATES), emit.reshape(-1, STATES))
 
 
 def score(docs: DataFrame) -> DataFrame:

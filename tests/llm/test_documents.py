@@ -182,6 +182,15 @@ def test_forward_recursion_is_exact():
         assert got == pytest.approx(math.log(state.sum()))
 
 
+def test_training_does_not_depend_on_blocks(spark):
+    """All texts count whole in every round, so it makes no difference how they are dealt out."""
+    tongues, chosen = [prose(seed, 40) for seed in (14, 15, 16)], random.Random(17)
+    made = [(i, " ".join(chosen.choices(tongues[i % 3], k=8000))) for i in range(56)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    one, four = (hidden_markov.train(hidden_markov.as_blocks(dealt)) for dealt in (docs.coalesce(1), docs))
+    assert np.allclose(one.emit, four.emit, rtol=1e-4) and np.allclose(one.move, four.move, rtol=1e-4)
+
+
 def test_language_model(spark, odd_docs):
     tongues = [prose(seed, 60) for seed in (10, 11, 12)]  # texts keep to one of three vocabularies
     chosen = random.Random(9)
