@@ -1,14 +1,15 @@
 """Web pages as WARC archives, written and read by Spark.
 
 Each page is a ``response`` record: an HTTP response whose body, the page's html in UTF-8,
-comes in chunked transfer framing.  Pages with equal payloads are stored once: the one with
-the smallest page_id is the response, the others are ``revisit`` records that refer to it.
+comes in chunked transfer framing.  Equal payloads are stored once: the row with the smallest
+page_id is the response, the others are ``revisit`` records that refer to it.
 A record of more than ``SEGMENT_BYTES`` goes on in ``continuation`` records.  Reading groups
 these by the record they continue, orders them by segment number, checks their number and
 total length and undoes the framing, wherever the segments lie.
 
-A null html is an empty payload.  Repeated rows (same page_id and html) are one page.  A page
-without page_id is a response of its own, named by its payload.
+A null html is an empty payload.  Every row has a record of its own, also a repeated one or one
+without page_id: its name has the page_id, the digests of payload and url, and a number among
+equal rows.
 """
 
 from __future__ import annotations
@@ -69,11 +70,11 @@ def record(kind: str, record_id: str, block: bytes, **fields: str | int | None)
 
 
 def page_records(
-    name: str, url: str | None, html: bytes, refers_to: str | None, date: str
+    name: str, url: str | None, digest: str, html: bytes | None, refers_to: str | None, date: str
 ) -> Iterator[bytes]:
-    """The records of one page."""
+    """The records of one page; digest is its payload's SHA-1 in hexadecimal digits."""
     uri = None if url is None else " ".join(url.split())
-    fields = {"WARC_Date": date, "WARC_Target_URI": uri, "WARC_Payload_Digest": payload_digest(html)}
+    fields = {"WARC_Date": date, "WARC_Target_URI": uri, "WARC_Payload_Digest": f"sha1:{b32encode(bytes.fromhex(digest)).decode()}"}
     if refers_to is not None:
         yield record("revisit", name, b"", **fields, WARC_Profile=SAME_PAYLOAD, WARC_Refers_To=f"<{refers_to}>")
         return
@@ -112,21 +113,32 @@ def parse(archive: memoryview, segmented: bool) -> Iterator[dict]:
             }
 
 
-def page_name(page_id, digest) -> F.Column:
-    return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), digest))
+def page_name(page: str, number) -> F.Column:
+    """The record id of a row, from a struct of page_id, url and digest and its number among equal rows."""
+    page_id = F.coalesce(F.col(f"{page}.page_id").cast("string"), F.lit(""))
+    return F.concat_ws(":", F.lit("urn:page"), page_id, f"{page}.digest", F.hex(F.xxhash64(f"{page}.url")), number)
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Writes all pages (page_id, url, html) as WARC files into a new folder."""
     html = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
-    repeated = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("page_id").alias("n"))
+    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url", F.sha1(html).alias("digest"))
+    pages = pages.select(page.alias("page"), F.sha1(html).alias("digest"), html.alias("html"))
+    repeated = pages.groupBy("digest").agg(F.min("page").alias("first"), F.count("page").alias("n"))
     repeated = staged(repeated.where("n > 1").drop("n"), "repeated-pages")
-    revisits = pages.select("page_id", "digest").join(repeated, "digest").where("page_id <> first").distinct()
-    pages = pages.join(staged(revisits, "revisits"), ["page_id", "digest"], "left").select(
-        "url", "html", "digest", page_name(F.col("page_id"), F.col("digest")).alias("name"),
-        F.when(F.col("first").isNotNull(), page_name(F.col("first"), F.col("digest"))).alias("refers_to"),
-    )
+    one, no_html, no_name = F.lit(1), F.lit(None).cast("binary"), F.lit(None).cast("string")
+    row = lambda name, html, refers_to: [
+        name.alias("name"), F.col("page.url").alias("url"), "digest", html.alias("html"), refers_to.alias("refers_to")
+    ]
+    single = pages.join(repeated, "digest", "left_anti").select(*row(page_name("page", one), F.col("html"), no_name))
+    again = pages.join(repeated, "digest").where("page <=> first").groupBy("digest").agg(
+        F.first("page").alias("page"), F.first("html").alias("html")
+    ).select(*row(page_name("page", one), F.col("html"), no_name))
+    copies = pages.groupBy("digest", "page").agg(F.count("page").alias("n")).join(repeated, "digest")
+    copies = copies.select("digest", "page", "first", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("number"))
+    copies = copies.where("number > 1 or not page <=> first")
+    revisits = copies.select(*row(page_name("page", F.col("number")), no_html, page_name("first", one)))
+    pages = single.union(again).union(revisits)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +146,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
             for start in range(0, len(batch), 256):
                 out = []
                 for row in batch.slice(start, 256).to_pylist():
-                    out += page_records(row["name"], row["url"], row["html"], row["refers_to"], date)
+                    out += page_records(**row, date=date)
                 yield pa.record_batch({"record": pa.array(out, pa.binary())})
 
     write_binary(pages.mapInArrow(build, "record binary"), "record", path, RECORDS_PER_FILE)
@@ -189,23 +201,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_report(records: DataFrame) -> DataFrame:
-    """One row per page as read from the archives.  A revisit has the length of the response
-    that it refers to."""
+    """One row per record of a page as read from the archives.  A revisit has the length of the
+    response that it refers to."""
 
     def page(name: str) -> F.Column:
-        number = F.regexp_extract(name, r"^urn:page:(-?\d{1,19})$", 1)
+        number = F.regexp_extract(name, r"^urn:page:(-?\d{1,19}):", 1)
         return F.when(number != "", number).cast("long")
 
     found = staged(records.select(
-        page("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+        "record_id", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
         F.substring("payload_digest", 6, 32).alias("payload_digest"), "record_type",
-        page("refers_to").alias("refers_to"),
     ), "archive-report")
     responses = found.where("record_type = 'response'")
-    full = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
-    revisits = found.where("record_type = 'revisit'").drop("payload_bytes")
-    revisits = revisits.join(staged(full, "payload-lengths"), ["refers_to", "payload_digest"])
-    return responses.unionByName(revisits.select(*responses.columns)).distinct()
+    full = staged(responses.select(F.col("record_id").alias("refers_to"), "payload_bytes"), "payload-lengths")
+    revisits = found.where("record_type = 'revisit'").drop("payload_bytes").join(full, "refers_to")
+    return responses.unionByName(revisits).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from base64 import b32encode
+from collections import Counter
 
 import pytest
 
@@ -60,13 +61,20 @@ def test_archives_round_trip(spark, scratch, monkeypatch):
     warc.write_archives(pages(spark, rows), f"{scratch}/warc")
     records = warc.read_archives(spark, f"{scratch}/warc")
     payloads = {row.record_id: bytes(row.payload) for row in records.where("record_type = 'response'").collect()}
-    assert payloads == {f"urn:page:{i}": text.encode() for i, text in ((1, "same"), (2, ""), (4, long), (7, "x"))}
+    assert {name.rsplit(":", 3)[0]: payload for name, payload in payloads.items()} == {f"urn:page:{i}": text.encode() for i, text in ((1, "same"), (2, ""), (4, long), (7, "x"))}
     digest = lambda text: b32encode(hashlib.sha1(text.encode()).digest()).decode()
-    expected = {
+    expected = [
         (i, len((text or "").encode()), digest(text or ""), "revisit" if first else "response", first)
-        for i, text, first in ((1, "same", None), (3, "same", 1), (2, "", None), (5, "", 2), (4, long, None), (9, long, 4), (7, "x", None))
-    }
-    assert sorted(map(tuple, warc.archive_report(records).collect())) == sorted(expected)
+        for i, text, first in ((1, "same", None), (3, "same", 1), (2, "", None), (5, "", 2), (4, long, None), (9, long, 4), (7, "x", None), (7, "x", 7))
+    ]
+    assert Counter(map(tuple, warc.archive_report(records).collect())) == Counter(expected)
+
+
+def test_every_row_has_a_record(spark, scratch):
+    rows = [(1, "u", "a" * 70_000), (1, "u", "b" * 70_000), (None, "u", "x"), (None, "v", "x"), (None, "v", "x"), (2, None, "y"), (2, "u", "y")]
+    warc.write_archives(pages(spark, rows), f"{scratch}/warc")
+    report = warc.archive_report(warc.read_archives(spark, f"{scratch}/warc")).collect()
+    assert Counter((row.page_id, row.payload_bytes) for row in report) == Counter((i, len(html)) for i, _, html in rows)
 
 
 def test_empty_tables(spark, scratch):
