@@ -20,44 +20,45 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm.byte_bpe import LONGEST_CACHED, coder, tokenizer_file
+from starkeep.llm.byte_bpe import LONGEST_CACHED, PIECES, Coder, tokenizer_file
 from starkeep.llm.common import staged, struct_array, struct_type, text_slices
-from starkeep.llm.token_files import LibraryCoder
 
-PIECES = "piece_bpe_32k.model"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 ALIGNMENT = struct_type(
     n_a="long", n_b="long", n_groups="long", n_links="long", groups_sha256="string", same="[integer]", pairs="[long]", times="[integer]"
 )
 
-_piece_coders: dict[bytes, PieceCoder] = {}
 
-
-class PlainCoder(LibraryCoder):
-    """Takes the strings of special tokens in a text for ordinary text."""
+class ByteCoder:
+    """Encodes with a byte-level BPE vocabulary.  Strings of special tokens are ordinary text."""
 
     def __init__(self, tokenizer_json: str):
-        super().__init__(tokenizer_json)
-        self.special = {}
+        own = Coder(tokenizer_json)
+        made = [i for _, i in sorted(own.merges.values())]
+        if made != sorted(made):
+            raise ValueError("the vocabulary isn't numbered in the order of its merges")
+        self.bytes_of = [own.strings.get(i, b"") for i in range(max(own.strings) + 1)]
+        ranks = {string: i for i, string in own.strings.items() if i not in own.special.values()}
+        self.encoding = tiktoken.Encoding("own", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
 
-    @cached_property
-    def bytes_of(self) -> list[bytes]:
-        """The bytes of each id."""
-        return [self.strings.get(i, b"") for i in range(max(self.strings) + 1)]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        return [np.array(self.encoding.encode_ordinary(text), np.int64) for text in texts]
 
 
-class PieceCoder(dict):
-    """Encodes with a sentencepiece model.  As a dictionary it maps chunks, each some spaces and
-    what follows them up to the next space, to their ids: no piece reaches over the end of one."""
+class PieceCoder:
+    """Encodes with a sentencepiece model.  It keeps the ids of chunks, each some spaces and what
+    follows them up to the next space: no piece reaches over the end of one."""
 
     chunks_kept = 300_000
     CHUNKS = re.compile(" +[^ ]*")
@@ -71,96 +72,108 @@ class PieceCoder(dict):
             bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        self[" "] = np.array([self.model.piece_to_id("▁")], "<u4").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.model.encode(chunk[1:]), "<u4").tobytes()  # the model adds one space
-        if len(chunk) <= LONGEST_CACHED:
-            if len(self) >= self.chunks_kept:
-                space = self[" "]
-                self.clear()
-                self[" "] = space
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text that begins with the space that the model adds.  To the
-        model the character that marks spaces in its pieces is a space too."""
-        return b"".join(map(self.__getitem__, self.CHUNKS.findall(text.replace("▁", " "))))
-
-
-def piece_coder(model: Broadcast) -> PieceCoder:
-    """This worker's coder for a broadcast model."""
-    key = hashlib.sha256(model.value).digest()
-    if key not in _piece_coders:
-        _piece_coders.clear()
-        _piece_coders[key] = PieceCoder(model.value)
-    return _piece_coders[key]
+        self.space = np.array([self.model.piece_to_id("▁")], "<u4").tobytes()
+        self.chunks: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, which begins with the space that the model adds.  To the model the
+        character that marks spaces in its pieces is a space too."""
+        split = [self.CHUNKS.findall(text.replace("▁", " ")) for text in texts]
+        new = {chunk for own in split for chunk in own if chunk not in self.chunks}
+        if len(self.chunks) + len(new) > self.chunks_kept:
+            self.chunks = {}
+            new = {chunk for own in split for chunk in own}
+        new = sorted(new)
+        ids = self.model.encode([chunk[1:] for chunk in new], num_threads=1)  # the model adds one space
+        self.chunks |= {chunk: np.array(own, "<u4").tobytes() for chunk, own in zip(new, ids)}
+        self.chunks[" "] = self.space
+        out = [np.frombuffer(b"".join(map(self.chunks.__getitem__, own)), "<u4").astype(np.int64) for own in split]
+        for chunk in new:
+            if len(chunk) > LONGEST_CACHED:
+                del self.chunks[chunk]
+        return out
 
 
 def piece_file(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The sentencepiece model (half a megabyte), read by the driver and sent to the workers.
     ``path`` defaults to the published 32k model in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
 class Aligner:
     """Aligns the tokens of two coders."""
 
-    def __init__(self, a: PlainCoder, b: PieceCoder):
-        self.a, self.b = a, b
+    def __init__(self, tokenizer_json: str, piece_model: bytes):
+        self.a, self.b = a, b = ByteCoder(tokenizer_json), PieceCoder(piece_model)
         self.length_a, self.length_b = (np.array([len(s) for s in own.bytes_of]) for own in (a, b))
         by_bytes = {string: i for i, string in enumerate(b.bytes_of)}
         self.same = np.array([by_bytes.get(string, -1) for string in a.bytes_of])
-        # Each id's text in a description of groups, by what follows it.
-        self.texts = [
-            np.array([f"{i}{end}" for i in range(len(own.bytes_of))], object) for own, ends in ((a, ",|"), (b, ",;")) for end in ends
+        # Each id in a description of groups, by what follows it: another of its side, or not.
+        ids = lambda own, end: np.array([f"{i}{end}" for i in range(len(own.bytes_of))], object)
+        self.more_a, self.last_a, self.more_b, self.last_b = ids(a, ","), ids(a, "|"), ids(b, ","), ids(b, ";")
+
+    def align(self, texts: list[bytes]) -> pa.StructArray:
+        """A row of ``ALIGNMENT`` for each text: sizes, a digest of the groups, the ids of A in links
+        of equal bytes (once for each link), the other pairs and how often each occurs.
+
+        Texts end where a token of each side ends, so all are aligned as one long text."""
+        spaced = [" " + text.decode() for text in texts]
+        per_a, per_b = self.a.encode(spaced), self.b.encode(spaced)
+        spelt = [b"".join(map(self.b.bytes_of.__getitem__, own.tolist())) for own in per_b]
+        none = np.empty(0, np.int64)  # A spells any text
+        usable = [bool(text) and string == b" " + text for text, string in zip(texts, spelt)]
+        per_a, per_b = ([own if ok else none for own, ok in zip(per, usable)] for per in (per_a, per_b))
+        n_a, n_b = (np.array([len(own) for own in per]) for per in (per_a, per_b))
+        a, b = np.concatenate([none, *per_a]), np.concatenate([none, *per_b])
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+
+        # Between two neighbouring ends of either side lies the overlap of one pair.
+        total = int(ends_a[-1]) + 1 if len(a) else 1
+        is_end_a, is_end_b = np.zeros(total, bool), np.zeros(total, bool)
+        is_end_a[ends_a], is_end_b[ends_b] = True, True
+        ends = np.flatnonzero(is_end_a | is_end_b)
+        at_a, at_b = (np.cumsum(own[ends]) - own[ends] for own in (is_end_a, is_end_b))
+        cut_a, cut_b = is_end_b[ends_a], is_end_a[ends_b]  # tokens that end a group
+        document = np.repeat(np.arange(len(texts)), n_a)[at_a]
+        linked_a, linked_b = a[at_a], b[at_b]
+
+        # A group's tokens of A, then those of B.
+        group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
+        until_a, until_b = np.append(0, np.flatnonzero(cut_a) + 1), np.append(0, np.flatnonzero(cut_b) + 1)
+        described = np.empty(len(a) + len(b), object)
+        described[np.arange(len(a)) + until_b[group_a]] = np.where(cut_a, self.last_a[a], self.more_a[a])
+        described[np.arange(len(b)) + until_a[group_b + 1]] = np.where(cut_b, self.last_b[b], self.more_b[b])
+        at = np.cumsum(np.append(0, n_a + n_b)).tolist()
+        groups = [
+            hashlib.sha256("".join(described[start:end].tolist())[:-1].encode()).hexdigest() if end > start else ""
+            for start, end in zip(at, at[1:])
         ]
 
-    def described(self, ids_a, ids_b, last_a, last_b) -> str:
-        """Groups as ``a1,a2|b1;a3|b2,b3``.  ``last_a`` and ``last_b`` say which tokens end one."""
-        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-        before_a = np.searchsorted(group_b, group_a)  # tokens of B in earlier groups
-        before_b = np.searchsorted(group_a, group_b, side="right")
-        out = np.empty(len(ids_a) + len(ids_b), object)
-        more_a, end_a, more_b, end_b = self.texts
-        out[np.arange(len(ids_a)) + before_a] = np.where(last_a, end_a[ids_a], more_a[ids_a])
-        out[np.arange(len(ids_b)) + before_b] = np.where(last_b, end_b[ids_b], more_b[ids_b])
-        return "".join(out.tolist())[:-1]
-
-    def align(self, text: bytes) -> tuple:
-        """A row of ``ALIGNMENT``: sizes, a digest of the groups, the ids of A in links of equal
-        bytes (once for each link), the other pairs and how often each occurs."""
-        none = (0, 0, 0, 0, "", [], [], [])
-        if not text:
-            return none
-        spaced = " " + text.decode()
-        ids_a, ids_b = (np.frombuffer(own.encode(spaced), "<u4").astype(np.int64) for own in (self.a, self.b))
-        for own, ids in ((self.a, ids_a), (self.b, ids_b)):
-            if b"".join(map(own.bytes_of.__getitem__, ids.tolist())) != b" " + text:
-                return none
-        ends_a, ends_b = np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b])
-        ends = np.union1d(ends_a, ends_b)  # between two neighbours lies the overlap of one pair
-        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        last_a, last_b = (own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other for own, other in ((ends_b, ends_a), (ends_a, ends_b)))
-        linked_a, linked_b = ids_a[at_a], ids_b[at_b]
         equal = self.same[linked_a] == linked_b
-        pairs, times = np.unique(linked_a[~equal] << 32 | linked_b[~equal], return_counts=True)
-        groups = hashlib.sha256(self.described(ids_a, ids_b, last_a, last_b).encode()).hexdigest()
-        return len(ids_a), len(ids_b), int(last_a.sum()), len(ends), groups, np.sort(linked_a[equal]), pairs, times
+        size_a, size_b = len(self.length_a), len(self.length_b)
+        same = np.sort(document[equal] * size_a + linked_a[equal])
+        pairs, times = np.unique((document * size_a + linked_a)[~equal] * size_b + linked_b[~equal], return_counts=True)
+        count = lambda of: np.bincount(of, minlength=len(texts))
+        lists = lambda of, values: pa.ListArray.from_arrays(np.append(0, np.cumsum(count(of))).astype(np.int32), values)
+        owner, pair = np.divmod(pairs, size_a * size_b)
+        return struct_array(
+            n_a=n_a, n_b=n_b, n_groups=count(np.repeat(np.arange(len(texts)), n_a)[cut_a]), n_links=count(document),
+            groups_sha256=pa.array(groups, pa.string()), same=lists(same // size_a, pa.array((same % size_a).astype(np.int32))),
+            pairs=lists(owner, pa.array(pair // size_b << 32 | pair % size_b)), times=lists(owner, pa.array(times.astype(np.int32))),
+        )
 
 
-_aligners: dict[tuple[int, int], Aligner] = {}
+_aligners: dict[tuple[str, bytes], Aligner] = {}
 
 
 def aligner(tokenizer: Broadcast, pieces: Broadcast) -> Aligner:
-    """This worker's aligner."""
-    a, b = coder(tokenizer, PlainCoder), piece_coder(pieces)
-    if (id(a), id(b)) not in _aligners:
+    """This worker's aligner for two broadcast files."""
+    key = hashlib.sha256(tokenizer.value.encode()).hexdigest(), hashlib.sha256(pieces.value).digest()
+    if key not in _aligners:
         _aligners.clear()
-        _aligners[id(a), id(b)] = Aligner(a, b)
-    return _aligners[id(a), id(b)]
+        _aligners[key] = Aligner(tokenizer.value, pieces.value)
+    return _aligners[key]
 
 
 def alignments(docs: DataFrame, tokenizer: Broadcast, pieces: Broadcast) -> DataFrame:
@@ -169,10 +182,8 @@ def alignments(docs: DataFrame, tokenizer: Broadcast, pieces: Broadcast) -> Data
     @F.arrow_udf(ALIGNMENT)
     def align(texts: pa.Array) -> pa.Array:
         own = aligner(tokenizer, pieces)
-        rows = [own.align(text) for part in text_slices(texts) for text in part]
-        columns = dict(zip(ALIGNMENT.names, zip(*rows))) if rows else dict.fromkeys(ALIGNMENT.names, ())
-        types = {"groups_sha256": pa.string(), "same": pa.list_(pa.int32()), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int32())}
-        return struct_array(**{name: pa.array(list(values), types.get(name, pa.int64())) for name, values in columns.items()})
+        parts = [own.align(part) for part in text_slices(texts)]
+        return pa.concat_arrays(parts) if parts else own.align([])
 
     aligned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), align("text").alias("alignment"))
     return aligned.select("doc_id", "row", "alignment.*")
@@ -208,7 +219,7 @@ def alignment_report(docs: DataFrame, tokenizer: Broadcast, pieces: Broadcast) -
     numbers over its links (``count_sum``), and a digest of its groups."""
     spark = docs.sparkSession
     aligned = staged(alignments(docs, tokenizer, pieces), "alignments")
-    size = len(coder(tokenizer, PlainCoder).bytes_of)
+    size = len(aligner(tokenizer, pieces).length_a)
     counts = staged(pair_counts(aligned).withColumn("a", F.shiftright("pair", 32)), "pair_counts")
     # At most one number for each id of A comes to the driver.
     same, top = np.zeros(size, np.int64), np.zeros(size, np.int64)

@@ -21,11 +21,15 @@ def files(spark):
     return tokenizer_file(spark), token_alignment.piece_file(spark)
 
 
-def test_pieces_of_chunks_are_those_of_whole_texts(files):
-    own, chosen = token_alignment.PieceCoder(files[1].value), random.Random(1)
-    for _ in range(3000):
-        text = "".join(chosen.choice("ab'sSt   \n\t.,1é漢\x1f\x85　_<|>▁ﬁ½") for _ in range(chosen.randint(1, 40)))
-        assert np.frombuffer(own.encode(" " + text), "<u4").tolist() == own.model.encode(text)
+def test_ids_are_those_of_the_libraries(files):
+    own, chosen = token_alignment.Aligner(*(file.value for file in files)), random.Random(1)
+    letters = "ab'sSt   \n\t.,1é漢\x1f\x85　_<|>▁ﬁ½"
+    texts = ["".join(chosen.choices(letters, k=chosen.randint(1, 40))) for _ in range(3000)] + ["<|endoftext|> <s>"]
+    library = Tokenizer.from_str(files[0].value)
+    library.encode_special_tokens = True
+    spaced = [" " + text for text in texts]
+    assert [ids.tolist() for ids in own.b.encode(spaced)] == own.b.model.encode(texts)
+    assert [ids.tolist() for ids in own.a.encode(spaced)] == [e.ids for e in library.encode_batch(spaced, add_special_tokens=False)]
 
 
 def spans(strings: list[bytes]) -> list[tuple[int, int]]:
@@ -36,7 +40,6 @@ def spans(strings: list[bytes]) -> list[tuple[int, int]]:
 def test_alignment(spark, odd_docs, files):
     made = [(20, "The tokenizers tokenize unhappily."), (21, "the the  the"), (22, "a▁b"), (23, "tokenizers"), (23, " x ")]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(made, "doc_id long, text string"))
-    docs = docs.where("length(text) < 60000 OR text IS NULL")
     library, pieces = Tokenizer.from_str(files[0].value), SentencePieceProcessor(model_proto=files[1].value)
     library.encode_special_tokens = True
     to_byte = byte_characters()
