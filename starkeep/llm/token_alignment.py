@@ -33,6 +33,7 @@ from starkeep.llm.byte_bpe import LONGEST_CACHED, PIECES, Coder, tokenizer_file
 from starkeep.llm.common import staged, struct_array, struct_type, text_slices
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SLICE_BYTES = 1 << 19  # aligning takes some 60 bytes of memory for each byte of text
 
 ALIGNMENT = struct_type(
     n_a="long", n_b="long", n_groups="long", n_links="long", groups_sha256="string", same="[integer]", pairs="[long]", times="[integer]"
@@ -60,7 +61,7 @@ class PieceCoder:
     """Encodes with a sentencepiece model.  It keeps the ids of chunks, each some spaces and what
     follows them up to the next space: no piece reaches over the end of one."""
 
-    chunks_kept = 300_000
+    chunks_kept = 200_000
     CHUNKS = re.compile(" +[^ ]*")
 
     def __init__(self, model: bytes):
@@ -182,7 +183,7 @@ def alignments(docs: DataFrame, tokenizer: Broadcast, pieces: Broadcast) -> Data
     @F.arrow_udf(ALIGNMENT)
     def align(texts: pa.Array) -> pa.Array:
         own = aligner(tokenizer, pieces)
-        parts = [own.align(part) for part in text_slices(texts)]
+        parts = [own.align(part) for part in text_slices(texts, SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else own.align([])
 
     aligned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), align("text").alias("alignment"))
