@@ -20,7 +20,7 @@ from starkeep.plans import audits, feeder, messages, reports, star, targets
 from starkeep.session import temporary_dir, work_dir
 from starkeep.sinks import parquet_log
 from starkeep.sources.topic import read_topic, read_topic_stream
-from starkeep.streaming import star_job
+from starkeep.streaming import hourly_sales, star_job
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +353,29 @@ def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data")
 
 
+def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per hour kept by a stream, after it drained the topic."""
+    out = work_dir(spark, "hourly_sales")
+    query = hourly_sales.run_hourly_sales_stream(
+        _topic_stream(spark, data_dir), f"{out}/target", f"{out}/checkpoint", {"availableNow": True}
+    )
+    query.awaitTermination()
+    return hourly_sales.read_hourly_sales(spark, f"{out}/target")
+
+
+def partitioned_topic_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming star job drained over a topic of several partitions, ordered by the
+    producer's own numbers; returns the product dimension."""
+    out = work_dir(spark, "star")
+    records = read_topic_stream(spark, os.path.join(data_dir, "partition_records.parquet"), schema=spec.PARTITION_SCHEMA)
+    query = star_job.run_star_stream(
+        records, f"{out}/target", f"{out}/checkpoint", {"availableNow": True}, on_violation="report",
+        classify=messages.classify_by_producer,
+    )
+    query.awaitTermination()
+    return star_job.read_star(spark, f"{out}/target")["dim_product"]
+
+
 def _run_star(spark: SparkSession, data_dir: str) -> str:
     out = work_dir(spark, "star")
     query = star_job.run_star_stream(

@@ -82,6 +82,27 @@ def feed_messages(numbered: DataFrame) -> DataFrame:
     return numbered.select(SALE_NUMBER, "file_path", "record_no", value.alias("value"))
 
 
+def whole_messages(numbered: DataFrame, sequence_after: int | None = None) -> DataFrame:
+    """The messages of records read by ``read_csv_records``: a JSON object with one string field
+    for each column of the record's own file, known to the star or not, and ``global_sale_id``.
+
+    With ``sequence_after``, the greatest number that the topic holds, each message also carries
+    ``producer_seq``, which goes on from there.  Columns of these names in a file are replaced.
+    Returns global_sale_id, file_path, record_no, names, cells (all fields, by name) and value.
+    """
+    number = F.col(SALE_NUMBER)
+    added = {SALE_NUMBER: number}
+    if sequence_after is not None:
+        added[spec.PRODUCER_SEQ_FIELD] = F.lit(sequence_after).cast("long") + number
+    own = F.filter(F.arrays_zip("names", "cells"), lambda field: ~field["names"].isin(*added))
+    more = [F.struct(F.lit(name).alias("names"), text.cast("string").alias("cells")) for name, text in added.items()]
+    fields = numbered.withColumn("_fields", F.array_sort(F.concat(own, F.array(*more))))
+    return fields.select(
+        SALE_NUMBER, "file_path", "record_no", F.col("_fields.names").alias("names"), F.col("_fields.cells").alias("cells"),
+        F.to_json(F.map_from_entries("_fields")).alias("value"),
+    )
+
+
 def records_as_messages(numbered: DataFrame) -> DataFrame:
     """Numbered CSV records as decoded messages arriving in number order:
     ``seq`` is the sale number and every cell keeps its text."""
@@ -140,6 +161,31 @@ def feed_to_topic_folder(spark, csv_folder: str, topic_folder: str, pattern: str
     return messages
 
 
+def feed_all_columns(spark, csv_folder: str, topic_folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The feeder job for exports that hold columns the star does not know: like
+    ``feed_to_topic_folder``, but each message carries every column of its file's header."""
+    from starkeep.sinks.topic_sink import publish_to_folder
+    from starkeep.sources.csv_exports import read_csv_records
+
+    messages = whole_messages(number_records(read_csv_records(spark, csv_folder, pattern)))
+    publish_to_folder(messages, topic_folder)
+    return messages
+
+
+def feed_next_run(spark, csv_folder: str, topic_folder: str, pattern: str = DEFAULT_PATTERN) -> int:
+    """One more feeder run into a topic of several partitions that already holds messages.
+
+    Sale numbers start at 1 again, but ``producer_seq`` goes on from the greatest one in the
+    topic, so every new message is later than all old ones.  Returns that greatest number."""
+    from starkeep.sinks.topic_sink import publish_in_sequence, topic_end
+    from starkeep.sources.csv_exports import read_csv_records
+
+    numbered = number_records(read_csv_records(spark, csv_folder, pattern))
+    end = topic_end(spark, topic_folder)
+    publish_in_sequence(whole_messages(numbered, end.producer_seq), topic_folder, end)
+    return end.producer_seq
+
+
 def feed_to_kafka(
     spark, csv_folder: str, bootstrap_servers: str, topic: str, run: int, pattern: str = DEFAULT_PATTERN
 ) -> None:

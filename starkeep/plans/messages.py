@@ -59,16 +59,45 @@ def classify_records(records: DataFrame, fields: Sequence[str] = spec.MESSAGE_FI
     return with_parsed.select(*records.columns, message.alias("_message"))
 
 
+NO_SEQUENCE = "no_sequence"
+# Digits only, below 10^18.
+_SEQUENCE_TEXT = r"\A0*[0-9]{1,18}\z"
+
+
+def producer_number(text: F.Column) -> F.Column:
+    """A producer's sequence number as a long; NULL unless it is made of digits alone and below 10^18."""
+    return F.when(text.rlike(_SEQUENCE_TEXT), text.try_cast("long"))
+
+
+def classify_by_producer(records: DataFrame) -> DataFrame:
+    """Like ``classify_records``, for a topic of several partitions: ``seq`` is the producer's own
+    number, then partition and offset, which decide only between equal numbers.
+
+    A message without a valid number has no place in that order.  Its ``_message`` is NULL and
+    ``_problem`` says why, so it goes to the quarantine."""
+    classified = classify_records(records, (*spec.MESSAGE_FIELDS, spec.PRODUCER_SEQ_FIELD))
+    number = producer_number(F.col("_message")[spec.PRODUCER_SEQ_FIELD])
+    order = F.struct(
+        number.alias("number"), F.col("topic_partition").cast("long").alias("topic_partition"), F.col("offset").cast("long").alias("offset")
+    )
+    return classified.select(
+        order.alias("seq"), "ts", "value",
+        F.when(number.isNotNull(), F.col("_message")).alias("_message"),
+        F.when(F.col("_message").isNotNull() & number.isNull(), F.lit(NO_SEQUENCE)).alias("_problem"),
+    )
+
+
 def messages_of(classified: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """The decoded messages of a classified frame."""
     return classified.where(F.col("_message").isNotNull()).select(*keep, "_message.*")
 
 
 def quarantine_of(classified: DataFrame) -> DataFrame:
-    """The non-messages of a classified frame, with the reason."""
-    return classified.where(F.col("_message").isNull()).select(
-        "seq", "ts", "value", message_problem(F.col("value")).alias("reason")
-    )
+    """The records of a classified frame that yield no message, with the reason."""
+    reason = message_problem(F.col("value"))
+    if "_problem" in classified.columns:
+        reason = F.coalesce("_problem", reason)
+    return classified.where(F.col("_message").isNull()).select("seq", "ts", "value", reason.alias("reason"))
 
 
 def records_by_kind(records: DataFrame, messages: bool) -> DataFrame:

@@ -75,6 +75,15 @@ def temporary_dir(spark: SparkSession, name: str) -> str:
     return f"{folder}/data"
 
 
+def written(df: "DataFrame", name: str) -> "DataFrame":
+    """``df`` written once to a temporary Parquet table and read back.  Lineage ends there, and
+    in a join of such tables adaptive execution can split a hot key, which it can't do for a side
+    that still is an aggregate on the join key."""
+    folder = temporary_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def literal_frame(spark: SparkSession, rows: list[tuple], schema) -> "DataFrame":
     """A small DataFrame of constant rows built from literals in the JVM, so no
     Python worker is started for it.  ``schema`` is a StructType."""

@@ -37,21 +37,9 @@ def _glob_escape(path: str) -> str:
     return "".join(f"\\{ch}" if ch in "*?[]{}\\" else ch for ch in path)
 
 
-def read_csv_exports(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = DEFAULT_PATTERN,
-    fields: Sequence[str] = spec.CSV_FIELDS,
-    with_header: bool = False,
-) -> DataFrame:
-    """Rows of the files directly in ``folder`` whose name matches ``pattern``.
-
-    Returns ``file_path`` (the file name), ``record_no`` (1-based) and one
-    string column per field; an empty cell, a short record or a field missing
-    from the file's header all read as ''.  With ``with_header`` a
-    ``header_fields`` column lists the names the file's header holds.
-    Raises ``FileNotFoundError`` when no file matches.
-    """
+def _scan(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the matching files (file_path, _row, _cells), written once to the work folder,
+    and each file's header (file_path, _header_row, _header)."""
     path = f"{_glob_escape(folder.rstrip('/'))}/{pattern}"
     try:
         lines = spark.read.text(path)
@@ -80,6 +68,25 @@ def read_csv_exports(
     headers = rows.groupBy("file_path").agg(
         F.min("_row").alias("_header_row"), F.min_by("_cells", "_row").alias("_header")
     )
+    return rows, headers
+
+
+def read_csv_exports(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = DEFAULT_PATTERN,
+    fields: Sequence[str] = spec.CSV_FIELDS,
+    with_header: bool = False,
+) -> DataFrame:
+    """Rows of the files directly in ``folder`` whose name matches ``pattern``.
+
+    Returns ``file_path`` (the file name), ``record_no`` (1-based) and one
+    string column per field; an empty cell, a short record or a field missing
+    from the file's header all read as ''.  With ``with_header`` a
+    ``header_fields`` column lists the names the file's header holds.
+    Raises ``FileNotFoundError`` when no file matches.
+    """
+    rows, headers = _scan(spark, folder, pattern)
     header = F.col("_header")
     size = F.size(header)
     positions = []
@@ -98,3 +105,27 @@ def read_csv_exports(
     if with_header:
         out.append(F.col("header_fields"))
     return records.select(*out)
+
+
+def read_csv_records(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Rows of the matching files with every column of their own file's header, known or not.
+
+    Returns ``file_path``, ``record_no``, ``names`` (the header's names in ascending order,
+    compared exactly) and ``cells`` (the record's texts in the same order; an empty cell or a
+    short record reads as '').  Of columns with equal names the last one counts.  Raises
+    ``FileNotFoundError`` when no file matches.
+    """
+    rows, headers = _scan(spark, folder, pattern)
+    # The rows are as wide as the widest file: a header ends at its last name.
+    named = F.transform("_header", lambda name, at: F.struct(F.coalesce(name, F.lit("")).alias("name"), name.isNotNull().alias("set"), at.alias("at")))
+    size = F.array_max(F.transform(named, lambda c: F.when(c["set"], c["at"] + 1).otherwise(0)))
+    names = F.transform(F.slice(named, 1, F.greatest(size, F.lit(1))), lambda c: c["name"])
+    unique = F.array_sort(F.array_distinct("_names"))
+    last = lambda name: (F.size("_names") - F.array_position(F.reverse("_names"), name)).cast("int")
+    headers = headers.withColumn("_names", names).select("file_path", "_header_row", unique.alias("names"), F.transform(unique, last).alias("_at"))
+    return rows.join(headers, "file_path").where(F.col("_row") > F.col("_header_row")).select(
+        "file_path",
+        (F.col("_row") - F.col("_header_row")).cast("int").alias("record_no"),
+        "names",
+        F.transform("_at", lambda at: F.coalesce(F.get("_cells", at), F.lit(""))).alias("cells"),
+    )

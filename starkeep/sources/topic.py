@@ -3,7 +3,8 @@
 A topic record carries its arrival order in ``seq``.  With Kafka, ``seq`` is the
 offset when the topic has one partition; a topic with several partitions has no
 total arrival order, so the producer must put a run-spanning sequence into the
-record and the caller maps it to ``seq``.  Offline, a topic is a folder of
+record.  ``plans.messages.classify_by_producer`` orders records by such a number;
+other numbers the caller maps to ``seq``.  Offline, a topic is a folder of
 Parquet or JSON-lines files with the columns of ``TOPIC_SCHEMA``.
 """
 
@@ -13,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starkeep.spec import TOPIC_SCHEMA
 
@@ -34,18 +36,19 @@ def read_topic_stream(
     path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int = 64,
+    schema: StructType = TOPIC_SCHEMA,
 ) -> DataFrame:
     """An offline topic as a stream that starts at its first record and keeps
     listening for new files.  Progress is kept by the query's checkpoint; a batch
     takes ``max_files_per_trigger`` files at most, so the first one is no larger
-    than the others."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
+    than the others.  A topic of several partitions has the ``schema`` PARTITION_SCHEMA."""
+    reader = spark.readStream.schema(schema).format(fmt)
     reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         # A file stream source lists a folder or a glob; a one-name glob
         # alternation selects exactly this file.
         path = f"{_glob_escape(os.path.dirname(path))}/{{{_glob_escape(os.path.basename(path))}}}"
-    return reader.load(path).select(*TOPIC_COLUMNS)
+    return reader.load(path).select(*schema.names)
 
 
 def _glob_escape(text: str) -> str:

@@ -84,6 +84,19 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# Layout of a record of a topic with several partitions, which has no arrival order of its own.
+PARTITION_SCHEMA = T.StructType(
+    [
+        T.StructField("topic_partition", T.LongType(), False),
+        T.StructField("offset", T.LongType(), False),
+        T.StructField("ts", T.TimestampType(), False),
+        T.StructField("value", T.StringType(), True),
+    ]
+)
+
+# The message field in which a producer numbers what it sends, across partitions and runs.
+PRODUCER_SEQ_FIELD = "producer_seq"
+
 # Conversions of the typed view: raw field -> (typed column, kind, type).
 INT_FIELDS: dict[str, str] = {
     "global_sale_id": "sale_id",

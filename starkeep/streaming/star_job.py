@@ -55,6 +55,7 @@ class StarBatchWriter:
     ``on_table_written(table_name, batch_id)`` is called after each table
     write, for progress reporting (from the writing thread).
     ``parallel_writes`` bounds the writes submitted at once.
+    ``classify`` parses the records and gives them their arrival order.
     """
 
     def __init__(
@@ -63,6 +64,7 @@ class StarBatchWriter:
         on_violation: str = "fail",
         on_table_written: Callable[[str, int], None] | None = None,
         parallel_writes: int = 4,
+        classify: Callable[[DataFrame], DataFrame] = classify_records,
     ) -> None:
         if on_violation not in ("report", "fail"):
             raise ValueError("on_violation must be 'report' or 'fail'")
@@ -70,6 +72,7 @@ class StarBatchWriter:
         self.on_violation = on_violation
         self.on_table_written = on_table_written
         self.parallel_writes = parallel_writes
+        self.classify = classify
 
     def _written(self, name: str, batch_id: int) -> None:
         if self.on_table_written is not None:
@@ -77,7 +80,7 @@ class StarBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # One parse per record serves both the quarantine and the messages.
-        classified = classify_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = self.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         messages = messages_of(classified)
         typed = typed_view(messages)
         # Each reduced table is small (one row per key in the batch) and is
@@ -127,14 +130,18 @@ def run_star_stream(
     on_violation: str = "fail",
     on_table_written: Callable[[str, int], None] | None = None,
     query_name: str | None = None,
+    classify: Callable[[DataFrame], DataFrame] = classify_records,
 ) -> StreamingQuery:
     """Start the star job on a streaming DataFrame of topic records.
 
+    For a topic of several partitions pass ``classify=classify_by_producer``: then the
+    producer's own numbers, not ``seq``, say which record is the latest.
+
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
     ``{'processingTime': '2 seconds'}`` keeps running, ``{'availableNow': True}``
     drains what is there and stops (backfills, tests).
     """
-    writer = StarBatchWriter(target, on_violation, on_table_written)
+    writer = StarBatchWriter(target, on_violation, on_table_written, classify=classify)
     stream = (
         records.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)

@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from starkeep.plans.feeder import feed_to_topic_folder, number_records
-from starkeep.sources.csv_exports import read_csv_exports
+from starkeep.plans.feeder import feed_all_columns, feed_next_run, feed_to_topic_folder, number_records
+from starkeep.sinks.topic_sink import topic_end
+from starkeep.sources.csv_exports import read_csv_exports, read_csv_records
 from starkeep.sources.topic import read_topic
 
 
@@ -82,3 +83,34 @@ def test_wide_header_keeps_every_cell(spark, scratch):
     _write(scratch, "MOCK_DATA.csv", ",".join(names) + "\n" + ",".join(["x"] * 128 + ["Paws"]) + "\n")
     got = read_csv_exports(spark, scratch, fields=["c126", "store_name"]).collect()
     assert [(r.c126, r.store_name) for r in got] == [("x", "Paws")]
+
+
+def test_every_column_of_a_header_is_read(spark, exports):
+    _write(exports, "MOCK_DATA (3).csv", "b,B,,a,global_sale_id\n1,2,3\n")
+    rows = {(r.file_path, r.record_no): dict(zip(r.names, r.cells)) for r in read_csv_records(spark, exports).collect()}
+    assert rows["MOCK_DATA (3).csv", 1] == {"b": "1", "B": "2", "": "3", "a": "", "global_sale_id": ""}
+    assert rows["MOCK_DATA (10).csv", 1] == {"store_city": "Oslo", "id": "3", "extra": "x", "store_name": "Café"}
+    assert rows["MOCK_DATA+new.csv", 1] == {"id": "6", "store_name": "A+B"}
+    assert rows["MOCK_DATA.csv", 1] == {"id": "7", "store_name": "Z", "store_city": "Y"}
+    messages = feed_all_columns(spark, exports, f"{exports}/topic").collect()
+    assert all(json.loads(r.value) == dict(zip(r.names, r.cells)) and r.names == sorted(r.names) for r in messages)
+    sent = {r.file_path: json.loads(r.value) for r in messages}
+    assert sent["MOCK_DATA (3).csv"] == {"b": "1", "B": "2", "": "3", "a": "", "global_sale_id": "5"}
+    with pytest.raises(FileNotFoundError):
+        feed_all_columns(spark, exports, f"{exports}/topic", "NONE*.csv")
+
+
+def test_sequence_goes_on_over_runs(spark, exports):
+    topic = f"{exports}/topic"
+    _write(exports, "topic/old.json", "".join(
+        json.dumps({"topic_partition": p, "offset": o, "ts": "2026-01-01T00:00:00Z", "value": v}) + "\n"
+        for p, o, v in [(0, 4, '{"producer_seq": 12}'), (1, 9, '{"producer_seq": "x"}'), (1, 3, '{"producer_seq": "99"'), (0, 5, None)]
+    ))
+    assert feed_next_run(spark, exports, topic) == 12
+    assert feed_next_run(spark, exports, topic) == 18
+    records = spark.read.json(topic).where("topic_partition = 0 AND offset > 5").orderBy("offset").collect()
+    assert [r.offset for r in records] == list(range(10, 22))
+    assert [json.loads(r.value)["producer_seq"] for r in records] == [str(n) for n in range(13, 25)]
+    assert [json.loads(r.value)["global_sale_id"] for r in records] == [str(n) for n in [*range(1, 7)] * 2]
+    end = topic_end(spark, topic)
+    assert (end.seq, end.offset, end.producer_seq) == (-1, 21, 24)
