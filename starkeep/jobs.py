@@ -10,15 +10,19 @@ read back from it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep import spec
+from starkeep.operators.history import versions
 from starkeep.operators.latest import upsert
 from starkeep.plans import audits, feeder, messages, reports, star, targets
-from starkeep.session import temporary_dir, work_dir
+from starkeep.session import temporary_dir, work_dir, written
 from starkeep.sinks import parquet_log
+from starkeep.sinks.versioned_table import VersionedTable
 from starkeep.sources.topic import read_topic, read_topic_stream
 from starkeep.streaming import hourly_sales, star_job
 
@@ -146,6 +150,12 @@ def star_tables(spark: SparkSession, data_dir: str, tables=spec.STAR) -> dict[st
     return star.star_from_staged(staged, tables)
 
 
+def written_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables, each written to the work folder, so that joins can split a hot key."""
+    with ThreadPoolExecutor(max_workers=4) as pool:  # independent writes run side by side
+        return dict(zip(tables, pool.map(lambda name: written(tables[name], name), tables)))
+
+
 def _staged_typed(spark: SparkSession, data_dir: str, tables=spec.STAR) -> DataFrame:
     return star.stage_typed(topic_records(spark, data_dir), temporary_dir(spark, "typed"), tables)
 
@@ -165,7 +175,7 @@ def approx_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with its customer's full name and its product's name."""
-    s = star_tables(spark, data_dir, (spec.FACT_SALES, spec.DIM_CUSTOMER, spec.DIM_PRODUCT))
+    s = written_tables(star_tables(spark, data_dir, (spec.FACT_SALES, spec.DIM_CUSTOMER, spec.DIM_PRODUCT)))
     return reports.sales_detail(s["fact_sales"], s["dim_customer"], s["dim_product"])
 
 
@@ -176,7 +186,7 @@ def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its current customer, seller, product, store and supplier."""
-    return reports.star_denormalized(star_tables(spark, data_dir))
+    return reports.star_denormalized(written_tables(star_tables(spark, data_dir)))
 
 
 def store_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,17 +225,35 @@ def missing_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.missing_sale_ids(fact_sales(spark, data_dir))
 
 
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they bought."""
+    return reports.customer_value(fact_sales(spark, data_dir))
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product with the span of arrivals in which it held."""
+    table = spec.DIM_PRODUCT
+    typed = messages.typed_messages(topic_records(spark, data_dir), [c.source for c in table.columns])
+    return versions(star.project_table(typed, table), "product_id")
+
+
 # Targets -------------------------------------------------------------------------
 
 
+TARGETS = (
+    (spec.DIM_CUSTOMER, "target_customer"),
+    (spec.DIM_PRODUCT, "target_product"),
+    (spec.DIM_STORE, "target_store"),
+    (spec.FACT_SALES, "target_fact"),
+)
+
+
 def _merge_into_target(spark: SparkSession, data_dir: str, table: spec.TableSpec, existing: str) -> DataFrame:
-    records = topic_records(spark, data_dir)
-    merged = targets.merge_into_target(
-        input_table(spark, data_dir, existing), star.star_table_from_records(records, table), table
-    )
-    out = targets.table_path(work_dir(spark, "target"), table)
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    """Takes the existing table over into a target of its own, then merges all messages into it."""
+    target = work_dir(spark, "target")
+    VersionedTable(spark, targets.table_path(target, table)).replace(targets.conform(input_table(spark, data_dir, existing), table), 0)
+    changes = star.star_table_from_records(topic_records(spark, data_dir), table)
+    return targets.merge_and_store(spark, target, changes, table, on_violation="report")
 
 
 def merge_into_target_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,12 +281,7 @@ def _merged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         spark, data_dir, (spec.DIM_CUSTOMER, spec.DIM_PRODUCT, spec.DIM_STORE, spec.FACT_SALES, spec.DIM_SELLER)
     )
     merged = {}
-    for table, existing in (
-        (spec.DIM_CUSTOMER, "target_customer"),
-        (spec.DIM_PRODUCT, "target_product"),
-        (spec.DIM_STORE, "target_store"),
-        (spec.FACT_SALES, "target_fact"),
-    ):
+    for table, existing in TARGETS:
         merged[table.name] = targets.merge_into_target(
             input_table(spark, data_dir, existing), built[table.name], table
         )
@@ -269,21 +292,27 @@ def _merged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged facts whose customer, seller, product or store has no row."""
     m = _merged_star(spark, data_dir)
+    m["fact_sales"] = written(m["fact_sales"], "merged_sales")
     return reports.orphan_facts(
         m["fact_sales"], m["dim_customer"], m["dim_seller"], m["dim_product"], m["dim_store"]
     )
 
 
+def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in which the existing target tables and those built from all messages disagree."""
+    built = star_tables(spark, data_dir, tuple(table for table, _ in TARGETS))
+    parts = [
+        targets.differences(input_table(spark, data_dir, existing), built[table.name], table).select(F.lit(existing).alias("table_name"), "*")
+        for table, existing in TARGETS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the four existing target tables against the star's columns
     (footers only; their rows are kept and never read), create the six tables
     in a new target folder, and return the tables' column description."""
-    for table, existing in (
-        (spec.DIM_CUSTOMER, "target_customer"),
-        (spec.DIM_PRODUCT, "target_product"),
-        (spec.DIM_STORE, "target_store"),
-        (spec.FACT_SALES, "target_fact"),
-    ):
+    for table, existing in TARGETS:
         targets.check_conforms(spark, os.path.join(data_dir, f"{existing}.parquet"), table)
     return targets.create_star_tables(spark, work_dir(spark, "target"))
 

@@ -197,7 +197,9 @@ def feed_to_kafka(
     publish_to_kafka(feed_messages(number_records(scanned)), bootstrap_servers, topic, run)
 
 
-def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PATTERN) -> dict[str, DataFrame]:
+def backfill_star(
+    spark, csv_folder: str, target: str, pattern: str = DEFAULT_PATTERN, on_violation: str = "fail"
+) -> dict[str, DataFrame]:
     """Build the star straight from the export files, as the feeder followed
     by the streaming job would, without a topic.
 
@@ -205,25 +207,31 @@ def backfill_star(spark, csv_folder: str, target: str, pattern: str = DEFAULT_PA
     empty).  Writes the five dimensions, then the fact, then the values that
     fail to convert, each to ``<target>/<table>``; returns the written tables.
     Existing tables in ``target`` are never replaced: the write fails instead.
+    Rows that the target's keys and text widths would reject fail the backfill
+    before anything is written; with ``on_violation='report'`` they are listed
+    in ``<target>/_violations`` and written all the same.
     """
     from starkeep.plans.messages import conversion_failures, typed_view
     from starkeep.plans.star import star_table
-    from starkeep.session import temporary_dir
+    from starkeep.plans.targets import check_constraints
+    from starkeep.session import written
     from starkeep.sources.csv_exports import read_csv_exports
 
-    numbered = temporary_dir(spark, "numbered_records")
-    number_records(read_csv_exports(spark, csv_folder, pattern)).write.parquet(numbered)
-    messages = records_as_messages(spark.read.parquet(numbered))
+    stored = {}
+
+    def store(name: str, rows: DataFrame) -> None:
+        path = f"{target.rstrip('/')}/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        stored[name] = spark.read.parquet(path)
+
+    messages = records_as_messages(written(number_records(read_csv_exports(spark, csv_folder, pattern)), "numbered_records"))
     typed = typed_view(messages)
-    written = {}
-    for table in spec.STAR:
-        path = f"{target.rstrip('/')}/{table.name}"
-        star_table(typed, table).write.mode("errorifexists").parquet(path)
-        written[table.name] = spark.read.parquet(path)
-    failures = f"{target.rstrip('/')}/_cast_failures"
-    conversion_failures(messages).write.mode("errorifexists").parquet(failures)
-    written["_cast_failures"] = spark.read.parquet(failures)
-    return written
+    tables = {table.name: written(star_table(typed, table), table.name) for table in spec.STAR}
+    check_constraints(tables, on_violation, lambda found: store("_violations", found), check_duplicates=False)
+    for name, rows in tables.items():
+        store(name, rows)
+    store("_cast_failures", conversion_failures(messages))
+    return stored
 
 
 # The same numbering and file ranges in plain SQL over the export records

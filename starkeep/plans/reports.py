@@ -2,8 +2,10 @@
 and references that point nowhere.
 
 Joins are written declaratively; adaptive execution picks broadcast or
-sort-merge from runtime sizes and splits skewed partitions (a hot customer),
-so no side is broadcast on trust.
+sort-merge from runtime sizes, so no side is broadcast on trust.  It also splits
+a hot customer, if the tables given to a report are written ones
+(``session.written``): a side that still is an aggregate on the join key can't
+be split.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkeep import spec
-from starkeep.session import literal_frame
+from starkeep.operators.numbering import prefix_before
+from starkeep.session import literal_frame, written
 from starkeep.plans.messages import decode_messages, source_fields, typed_expressions
 
 
@@ -203,8 +206,9 @@ def orphan_facts(
     """(sale_id, reference, ref_key) for each non-NULL reference without a
     dimension row.
 
-    Facts are unpivoted into reference rows and checked with one anti join
-    against the union of all dimension keys, so the fact is shuffled once.
+    The distinct keys that facts name are checked with one anti join against the
+    union of all dimension keys.  Only the few without a row are joined back to
+    the facts, so give a written ``fact``: it is read twice.
     Keys are matched as arrays of their parts, so a '|' inside a store name
     cannot make two different keys look alike.
     """
@@ -221,7 +225,9 @@ def orphan_facts(
         .unionByName(_dimension_keys("product", product, ["product_id"]))
         .unionByName(_dimension_keys("store", store, ["store_name", "store_city"]))
     )
-    return refs.join(dims, ["reference", "key_parts"], "left_anti").select("sale_id", "reference", "ref_key")
+    named = refs.select("reference", "key_parts").distinct()
+    orphans = written(named.join(dims, ["reference", "key_parts"], "left_anti"), "orphan_keys")
+    return refs.join(orphans, ["reference", "key_parts"], "left_semi").select("sale_id", "reference", "ref_key")
 
 
 def _totals() -> list[F.Column]:
@@ -279,3 +285,35 @@ def missing_sale_ids(fact: DataFrame, width: int = 1 << 20) -> DataFrame:
     gaps = inner.select("before", "id").union(outer.select("before", "id")).where("id > before + 1")
     first, last = F.col("before") + 1, F.col("id") - 1
     return gaps.select(first.alias("first_id"), last.alias("last_id"), (last - first + 1).alias("n_missing"))
+
+
+def customer_value(fact: DataFrame, scores: int = 5) -> DataFrame:
+    """Number, amount and last date of each customer's sales, each with a score from 1 to ``scores``.
+
+    With k of N customers at or below a value, its score is k * ``scores`` / N rounded up, so equal
+    values score the same and the greatest gets the top score.  No date comes before every date.
+
+    Ranks come from counting customers per value and adding up these counts in order, by ordered
+    slices: no window holds all customers.
+    """
+    money = F.sum(F.coalesce("sale_total_price", F.lit(0))).cast("decimal(22,2)")
+    customers = written(
+        fact.where("customer_id IS NOT NULL").groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n_sales"), money.alias("total_sales"), F.max("sale_date").alias("last_sale")),
+        "customers",
+    )
+    total = customers.count()
+    measures = {
+        "recency_score": F.coalesce(F.unix_date("last_sale"), F.lit(-(1 << 31))), "frequency_score": F.col("n_sales"), "money_score": F.col("total_sales")
+    }
+    entries = [F.struct(F.lit(i).alias("measure"), value.cast("decimal(22,2)").alias("value")) for i, value in enumerate(measures.values())]
+    values = written(customers.select("customer_id", F.inline(F.array(*entries))), "customer_measures")
+    counted = prefix_before(values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")), ["measure", "value"], "n", "before")
+    # Each measure has all customers, so those of the measures before it are known.
+    upto = F.coalesce("before", F.lit(0)) + F.col("n") - F.col("measure") * F.lit(total)
+    ranked = counted.select("measure", "value", (upto * scores + F.lit(total - 1)).cast("long").alias("scaled"))
+    scored = written(ranked.select("measure", "value", F.expr(f"scaled div {max(total, 1)}").cast("int").alias("score")), "value_scores")
+    own = values.join(scored, ["measure", "value"]).groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("measure") == i, F.col("score"))).alias(name) for i, name in enumerate(measures)]
+    )
+    return customers.join(own, "customer_id").select("customer_id", "n_sales", "total_sales", "last_sale", *measures)

@@ -1,14 +1,16 @@
 """The target side of the star: table creation, merges into existing tables,
-and the checks the target's keys and text widths impose.
+the checks the target's keys and text widths impose, and a comparison of a
+target with the tables that the messages build.
 
 A target is a folder holding one Parquet table per star table
-(``<target>/<table_name>``).  Parquet has no primary keys or text widths, so
+(``<target>/<table_name>``).  Tables that merges keep current are versioned
+(``sinks.versioned_table``): each merge replaces the table in one step.  Parquet has no primary keys or text widths, so
 ``constraint_violations`` checks what a relational target would reject.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import types as T
 
 from starkeep import spec
 from starkeep.operators.latest import keys_present, upsert
-from starkeep.session import literal_frame
+from starkeep.session import literal_frame, written
+from starkeep.sinks.versioned_table import VersionedTable
 
 
 def conform(df: DataFrame, table: spec.TableSpec) -> DataFrame:
@@ -31,6 +34,27 @@ def merge_into_target(existing: DataFrame, changes: DataFrame, table: spec.Table
     return upsert(conform(existing, table), conform(changes, table), table.keys)
 
 
+def violations_path(target: str, table: spec.TableSpec) -> str:
+    return f"{target.rstrip('/')}/_violations/{table.name}"
+
+
+def merge_and_store(
+    spark: SparkSession, target: str, changes: DataFrame, table: spec.TableSpec, on_violation: str = "fail"
+) -> DataFrame:
+    """Upsert ``changes`` (one row per key, all newer) into the versioned table of a target and
+    return the new table.  Until it is complete, readers see the old one; a failed merge leaves it.
+
+    Rows that the target's keys and widths would reject fail the merge before anything is written;
+    with ``on_violation='report'`` they are listed in ``<target>/_violations`` and merged.
+    """
+    stored = VersionedTable(spark, table_path(target, table))
+    version = stored.version()
+    changes = written(conform(changes, table), "changes")
+    check_constraints({table.name: changes}, on_violation, lambda found: found.write.mode("append").parquet(violations_path(target, table)))
+    existing = stored.read(version)
+    return stored.replace(changes if version == 0 else merge_into_target(existing, changes, table), version)
+
+
 def table_path(target: str, table: spec.TableSpec | str) -> str:
     name = table if isinstance(table, str) else table.name
     return f"{target.rstrip('/')}/{name}"
@@ -100,6 +124,44 @@ def create_star_tables(spark: SparkSession, target: str, reset: bool = False) ->
     return describe_star(spark)
 
 
+class ConstraintViolation(RuntimeError):
+    """Rows to be written break the target's keys or text widths."""
+
+
+def check_constraints(
+    tables: Mapping[str, DataFrame], on_violation: str, report: Callable[[DataFrame], object], check_duplicates: bool = True
+) -> None:
+    """Before tables are written: 'fail' raises if any row breaks the target's constraints,
+    'report' hands all such rows to ``report`` and goes on."""
+    if on_violation not in ("report", "fail"):
+        raise ValueError("on_violation must be 'report' or 'fail'")
+    found = constraint_violations(tables, check_duplicates)
+    if on_violation == "report":
+        report(found)
+    elif (first := found.first()) is not None:
+        raise ConstraintViolation(str(first.asDict()))
+
+
+def differences(existing: DataFrame, built: DataFrame, table: spec.TableSpec) -> DataFrame:
+    """The keys on which a target table and the one built from the messages disagree.
+
+    ``kind`` is 'missing' (only built), 'extra' (only in the target) or 'changed', with the names
+    of the differing columns in ascending order.  Text compares exactly, two NULLs are equal.
+    """
+    rest = sorted(set(table.column_names) - set(table.keys))
+    side = lambda df, name: conform(df, table).select(*table.keys, F.struct(*rest).alias(name))
+    both = side(existing, "_old").join(side(built, "_new"), list(table.keys), "full_outer")
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in rest]))
+    kind = F.when(F.col("_old").isNull(), "missing").when(F.col("_new").isNull(), "extra").when(F.size("_changed") > 0, "changed")
+    second = F.col(table.keys[1]) if len(table.keys) > 1 else F.lit("")
+    return both.withColumn("_changed", changed).withColumn("kind", kind).where("kind IS NOT NULL").select(
+        F.col(table.keys[0]).cast("string").alias("key_text"),
+        second.alias("key_city"),
+        "kind",
+        F.when(F.col("kind") == "changed", F.col("_changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    )
+
+
 def constraint_violations(star: Mapping[str, DataFrame], check_duplicates: bool = True) -> DataFrame:
     """Rows the target's keys and text widths would reject.
 

@@ -31,7 +31,7 @@ from starkeep import spec
 from starkeep.plans.messages import classify_records, conversion_failures, messages_of, quarantine_of, typed_view
 from starkeep.plans.reports import star_keys, table_names
 from starkeep.plans.star import star_table
-from starkeep.plans.targets import constraint_violations
+from starkeep.plans.targets import ConstraintViolation, constraint_violations
 from starkeep.sinks import parquet_log
 
 QUARANTINE = "_quarantine"
@@ -39,10 +39,6 @@ CAST_FAILURES = "_cast_failures"
 VIOLATIONS = "_violations"
 
 
-class ConstraintViolation(RuntimeError):
-    """A batch holds rows the target's keys or text widths would reject."""
-
-
 def table_dir(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}"
 

@@ -7,11 +7,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from starkeep import jobs, spec
 from starkeep.plans import targets
 from starkeep.plans.star import star_table_from_records
+from starkeep.sinks.versioned_table import ConcurrentWrite, VersionedTable
 
 TARGETS = {
     "dim_customer": "target_customer",
@@ -59,6 +61,53 @@ def test_merge_again_changes_nothing(spark, case):
     assert sorted(map(tuple, once.collect()), key=_key) == sorted(map(tuple, twice.collect()), key=_key)
 
 
+def test_merges_replace_the_stored_table_in_one_step(spark, scratch):
+    t = spec.DIM_STORE
+    store = lambda name, city, phone="1": (name, city, None, None, None, phone, None)
+    rows = lambda *made: spark.createDataFrame(list(made), t.schema)
+    merge = lambda changes, **how: sorted((r.store_name, r.store_phone) for r in targets.merge_and_store(spark, scratch, changes, t, **how).collect())
+    stored = VersionedTable(spark, targets.table_path(scratch, t))
+    assert stored.read() is None
+    assert merge(rows(store("a", "x"), store("b", "x"))) == [("a", "1"), ("b", "1")]
+    changes = rows(store("b", "x", None), store("c", "x"))
+    assert merge(changes) == merge(changes) == [("a", "1"), ("b", None), ("c", "1")]
+    # A merge that the target would reject, or that fails while writing, leaves the table.
+    with pytest.raises(targets.ConstraintViolation):
+        merge(rows(store("d" * 201, "x")))
+    broken = rows(store("e", "x")).withColumn("store_phone", F.raise_error(F.lit("stopped within the write")))
+    with pytest.raises(Exception, match="stopped within the write"):
+        stored.replace(broken, stored.version())
+    assert stored.version() == 3 and stored.read().count() == 3
+    # Of two writers that start from one version the second one fails.
+    with pytest.raises(ConcurrentWrite):
+        stored.replace(changes, 2)
+    assert len(merge(rows(store("d" * 201, "x")), on_violation="report")) == 4
+    assert spark.read.parquet(targets.violations_path(scratch, t)).count() == 1
+    assert stored.read(1).count() == 2
+
+
+def test_reconcile_target(spark, case):
+    want = []
+    for name, existing in TARGETS.items():
+        t = spec.STAR_BY_NAME[name]
+        rows = pq.read_table(os.path.join(case["dir"], f"{existing}.parquet")).to_pylist()
+        old = {tuple(r[k] for k in t.keys): r for r in rows}
+        for key in old.keys() | case["star"][name].keys():
+            before, after = old.get(key), case["star"][name].get(key)
+            columns = sorted(c for c in t.column_names if before and after and before[c] != after[c])
+            if before is None or after is None or columns:
+                kind = "missing" if before is None else "extra" if after is None else "changed"
+                want.append((existing, str(key[0]), key[1] if len(key) > 1 else "", kind, columns))
+    got = jobs.reconcile_target(spark, case["dir"])
+    assert got.columns == ["table_name", "key_text", "key_city", "kind", "changed_columns"]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_target_equal_to_the_messages_has_no_differences(spark, case):
+    built = star_table_from_records(jobs.topic_records(spark, case["dir"]), spec.DIM_PRODUCT)
+    assert targets.differences(built, built, spec.DIM_PRODUCT).isEmpty()
+
+
 def test_orphan_facts(spark, case):
     dims = {name: _merged(case, name) for name in ("dim_customer", "dim_product", "dim_store")}
     sellers = case["star"]["dim_seller"]
