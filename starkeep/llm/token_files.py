@@ -200,10 +200,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_starts(found: DataFrame) -> DataFrame:
-    """Adds up the files: ``start`` counts from the first file on.  Files are named in the
+    """Adds up the files: ``start`` counts from the first file on.  Files are numbered in the
     order of their documents; the window sees one row a file."""
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).cast("long")  # as text, 100000 comes before 99999
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     before = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     return found.join(before, "file").withColumn("start", F.col("before") + F.col("in_file"))
 

@@ -105,6 +105,12 @@ def test_token_files(spark, odd_docs, tokenizer, library, monkeypatch, scratch):
         start += len(ids)
 
 
+def test_starts_follow_file_numbers(spark):
+    made = [(f"file:/x/part-{n}-c000.txt", 0, size) for n, size in (("100000", 7), ("99999", 5), ("00002", 3))]
+    starts = token_files.with_starts(spark.createDataFrame(made, "file string, in_file long, n_tokens long"))
+    assert {row.n_tokens: row.start for row in starts.collect()} == {3: 0, 5: 3, 7: 8}
+
+
 def test_variable_length_numbers():
     chosen = np.random.default_rng(0)
     for size in (0, 1, 3, 4, 1001):
