@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starkeep import spec
 from starkeep.operators.history import versions
-from starkeep.operators.latest import upsert
+from starkeep.operators.latest import latest_by_key, upsert
 from starkeep.plans import audits, feeder, messages, reports, star, targets
 from starkeep.session import temporary_dir, work_dir, written
 from starkeep.sinks import parquet_log
@@ -230,6 +230,13 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_value(fact_sales(spark, data_dir))
 
 
+def supplier_sales_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, sales that named it against sales of the products it supplies now."""
+    staged = _staged_typed(spark, data_dir, (spec.DIM_PRODUCT, spec.FACT_SALES))
+    sold = staged.select("sale_id", "product_id", "sale_total_price", "supplier_name", "supplier_city", "seq")
+    return reports.supplier_sales_shift(latest_by_key(sold, ["sale_id"]), star.star_table(staged, spec.DIM_PRODUCT))
+
+
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product with the span of arrivals in which it held."""
     table = spec.DIM_PRODUCT

@@ -287,6 +287,28 @@ def missing_sale_ids(fact: DataFrame, width: int = 1 << 20) -> DataFrame:
     return gaps.select(first.alias("first_id"), last.alias("last_id"), (last - first + 1).alias("n_missing"))
 
 
+def supplier_sales_shift(sales: DataFrame, product: DataFrame) -> DataFrame:
+    """Per supplier: sales whose own message named it (``original``) against sales of the products that
+    it supplies now (``current``).  The difference is the past revenue that moved when products changed
+    supplier.
+
+    ``sales`` has one row per sale with product_id, sale_total_price, supplier_name and supplier_city.
+    Both sides are added up before they meet, so neither a hot product nor a hot supplier is moved whole.
+    """
+    supplier = ["supplier_name", "supplier_city"]
+    amount = F.sum(F.coalesce("sale_total_price", F.lit(0))).cast("decimal(22,2)").alias("sales")
+    original = sales.groupBy(*supplier).agg(F.count(F.lit(1)).alias("n"), amount)
+    current = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), amount).join(product.select("product_id", *supplier), "product_id")
+    side = lambda df, name: df.select(*supplier, "n", "sales", F.lit(name).alias("side"))
+    both = side(original, "original").unionByName(side(current, "current")).where("supplier_name IS NOT NULL AND supplier_city IS NOT NULL")
+    of = lambda name, value: F.sum(F.when(F.col("side") == name, F.col(value)).otherwise(0))
+    totals = both.groupBy(*supplier).agg(*[
+        column for name in ("original", "current")
+        for column in (of(name, "n").alias(f"n_{name}"), of(name, "sales").cast("decimal(22,2)").alias(f"{name}_sales"))
+    ])
+    return totals.withColumn("moved_sales", (F.col("current_sales") - F.col("original_sales")).cast("decimal(22,2)"))
+
+
 def customer_value(fact: DataFrame, scores: int = 5) -> DataFrame:
     """Number, amount and last date of each customer's sales, each with a score from 1 to ``scores``.
 

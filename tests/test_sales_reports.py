@@ -6,8 +6,10 @@ import os
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+import brute
 from starkeep import jobs
 from starkeep.plans import reports
 
@@ -58,3 +60,20 @@ def test_missing_sale_ids(spark):
     for width in (4, 8, 1 << 20):
         assert sorted(map(tuple, reports.missing_sale_ids(fact, width).collect())) == want
     assert reports.missing_sale_ids(fact.where("sale_id < 0")).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_supplier_sales_shift(spark, test_data_dir, folder):
+    folder = os.path.join(test_data_dir, folder)
+    typed = [(seq, brute.typed(m)) for seq, m in brute.messages(pq.read_table(f"{folder}/topic_records.parquet").to_pylist())]
+    sales = {t["sale_id"]: t for _, t in typed if t["sale_id"] is not None}
+    products, out = brute.star(typed)["dim_product"], {}
+    for sale in sales.values():
+        for at, source in ((0, sale), (2, products.get((sale["product_id"],)))):
+            if source and None not in (key := (source["supplier_name"], source["supplier_city"])):
+                own = out.setdefault(key, [0, Decimal(0), 0, Decimal(0)])
+                own[at] += 1
+                own[at + 1] += sale["sale_total_price"] or 0
+    want = sorted((*key, *own, own[3] - own[1]) for key, own in out.items())
+    assert sorted(map(tuple, jobs.supplier_sales_shift(spark, folder).collect())) == want
+    assert any(row[-1] for row in want)
