@@ -22,6 +22,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 from array import array
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -44,6 +45,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+_packed = [struct.Struct(f"<{n}I").pack for n in range(16)]
 _coders: dict[tuple[str, str], Coder] = {}
 
 
@@ -87,38 +89,49 @@ class Coder(dict):
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
-        symbols = [self.first[byte] for byte in piece]
-        size, merges = len(symbols), self.merges
+        symbols = list(map(self.first.__getitem__, piece))
+        size, find = len(symbols), self.merges.get
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        queue = []
-        for at in range(size - 1):
-            if found := merges.get((symbols[at], symbols[at + 1])):
-                queue.append((found[0], at, found[1], symbols[at], symbols[at + 1]))
+        # What each symbol would do with the next one.  An entry of the queue that says otherwise is stale.
+        planned = list(map(find, zip(symbols, symbols[1:])))
+        planned.append(None)
+        queue = [(plan, at) for at, plan in enumerate(planned) if plan]
         heapify(queue)
         while queue:
-            _, at, merged, left, right = heappop(queue)
+            plan, at = heappop(queue)
+            if planned[at] is not plan:
+                continue
             nxt = after[at]
-            if symbols[at] != left or nxt >= size or symbols[nxt] != right:
-                continue  # one of the two has been merged since
-            symbols[at], symbols[nxt] = merged, -1
+            symbols[at] = merged = plan[1]
+            symbols[nxt], planned[nxt] = -1, None
             after[at] = end = after[nxt]
             if end < size:
                 before[end] = at
-                if found := merges.get((merged, symbols[end])):
-                    heappush(queue, (found[0], at, found[1], merged, symbols[end]))
-            if (start := before[at]) >= 0 and (found := merges.get((symbols[start], merged))):
-                heappush(queue, (found[0], start, found[1], symbols[start], merged))
+                planned[at] = plan = find((merged, symbols[end]))
+                if plan:
+                    heappush(queue, (plan, at))
+            else:
+                planned[at] = None
+            if (start := before[at]) >= 0:
+                planned[start] = plan = find((symbols[start], merged))
+                if plan:
+                    heappush(queue, (plan, start))
         return [symbol for symbol in symbols if symbol >= 0]
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = []
-        word = chunk[chunk[0] == " " :].isalpha()  # letters only: one piece
-        for piece in (chunk,) if word else PIECES.findall(chunk):
-            if (found := self.pieces.get(piece)) is None:
-                found = array("I", self.merge(piece.encode())).tobytes()
-                keep(self.pieces, self.pieces_kept, piece, found)
-            ids.append(found)
-        keep(self, self.chunks_kept, chunk, out := b"".join(ids))
+        if chunk[chunk[0] == " " :].isalpha():  # letters only: one piece
+            out = self.pieces.get(chunk) or self.piece(chunk)
+        else:
+            known = self.pieces.get
+            out = b"".join([known(piece) or self.piece(piece) for piece in PIECES.findall(chunk)])
+        keep(self, self.chunks_kept, chunk, out)
+        return out
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a piece that isn't known."""
+        ids = self.merge(piece.encode())
+        out = _packed[len(ids)](*ids) if len(ids) < len(_packed) else array("I", ids).tobytes()
+        keep(self.pieces, self.pieces_kept, piece, out)
         return out
 
     def encode(self, text: str) -> bytes:
