@@ -62,15 +62,15 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/data"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def staged(df: DataFrame, name: str, **options: object) -> DataFrame:
+    """``df`` written once to the shared folder, with these options of the writer, and read back.
 
     This cuts lineage in a way that survives lost executors, and lets adaptive
     execution split hot keys in joins over the result, which it can't do for a
     side that still is an aggregate on the join key.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
+    df.write.options(**options).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,8 @@ report also has the score of a plain unigram model with the same counts.
 
 Texts are held as blocks of about ``BLOCK_BYTES``: the texts' words as numbers, and each distinct
 word once, by a 64-bit hash.  Word counts are exchanged for each block, not for each text, so a
-frequent word costs one row a block.
+frequent word costs one row a block.  The rounds read only the classes of training texts, laid out
+by step once.  A task holds one block at a time, however many it goes through.
 
 A null or empty text has one token, its end.  A null doc_id belongs to the training part.
 Repeated rows are scored one by one and all count in training.
@@ -47,6 +48,8 @@ BLOCK = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, tokens binary, "
     "words array<struct<word: bigint, n: bigint>>"
 )
+#: Writes few of such large rows to a row group, since readers and writers hold a whole one.
+ONE_BLOCK, SOME_GROUPS = {"parquet.block.row.count.limit": 1}, {"parquet.block.row.count.limit": 16}
 SCORE = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -71,32 +74,45 @@ class Model:
         stay = np.eye(STATES) * 10 * STATES
         return cls.from_counts(np.ones(STATES), stay + 1, random.gamma(1.0, size=(CLASSES + 1, STATES)))
 
-    def forward(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The forward recursion over sequences that advance together: the natural log of each
-        one's likelihood, and for every position the scaled states and the scale."""
-        states, scales, now = self.emit[by_step.symbols], np.empty(len(by_step.symbols)), None
-        for at in by_step.slices:
-            here = states[at]
-            here *= self.start if now is None else now[: len(here)] @ self.move
-            np.sum(here, axis=1, out=scales[at])
-            here /= scales[at, None]
+    def recursion(self, symbols: np.ndarray, slices: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+        """The forward recursion over sequences that advance together: for every position the
+        scaled states (a row for each state) and the scale."""
+        states, scales, now = self.emit.T.take(symbols, axis=1), np.empty(len(symbols)), None
+        start, back = self.start[:, None], self.move.T.copy()
+        for at in slices:
+            here = states[:, at]
+            here *= start if now is None else back @ now[:, : here.shape[1]]
+            np.add.reduce(here, axis=0, out=scales[at])
+            here /= scales[at]
             now = here
+        return states, scales
+
+    def forward(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The natural log of each sequence's likelihood, and what ``recursion`` gives."""
+        states, scales = self.recursion(by_step.symbols, by_step.slices)
         return np.bincount(by_step.sequence, np.log(scales), by_step.count), states, scales
 
-    def expected(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def expected(self, symbols: np.ndarray, slices: list[slice]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The log-likelihood, and expected counts of first states, moves, and classes by state."""
-        likelihood, states, scales = self.forward(by_step)
-        ahead = self.emit[by_step.symbols]
-        ahead /= scales[:, None]
-        moves, back = np.zeros((STATES, STATES)), self.move.T.copy()
-        for at, after in zip(by_step.slices[-2::-1], by_step.slices[:0:-1]):
-            following, here = ahead[after], states[at][: after.stop - after.start]
-            moves += here.T @ following
-            later = following @ back
+        states, scales = self.recursion(symbols, slices)
+        ahead = self.emit.T.take(symbols, axis=1)
+        ahead /= scales
+        moves = np.zeros((STATES, STATES))
+        for at, after in zip(slices[-2::-1], slices[:0:-1]):
+            following = ahead[:, after]
+            going = slice(at.start, at.start + following.shape[1])
+            here, later = states[:, going], self.move @ following
+            moves += here @ following.T
             here *= later
-            ahead[at][: len(later)] *= later
-        emit = np.stack([np.bincount(by_step.symbols, states[:, s], CLASSES + 1) for s in range(STATES)], axis=1)
-        return likelihood.sum(keepdims=True), states[by_step.slices[0]].sum(axis=0), moves * self.move, emit
+            ahead[:, going] *= later
+        emit = np.stack([np.bincount(symbols, state, CLASSES + 1) for state in states], axis=1)
+        return np.log(scales).sum(keepdims=True), states[:, slices[0]].sum(axis=1), moves * self.move, emit
+
+
+def step_slices(going: np.ndarray) -> list[slice]:
+    """The slice of each step, given how many sequences go on in it."""
+    ends = np.cumsum(going)
+    return [slice(end - n, end) for n, end in zip(going.tolist(), ends.tolist())]
 
 
 class Steps:
@@ -106,12 +122,11 @@ class Steps:
 
     def __init__(self, symbols: np.ndarray, length: np.ndarray):
         self.count = len(length)
-        going = self.count - np.cumsum(np.bincount(length))[:-1]
-        ends = np.cumsum(going)
-        self.slices = [slice(end - n, end) for n, end in zip(going.tolist(), ends.tolist())]
+        self.going = self.count - np.cumsum(np.bincount(length))[:-1]
+        self.slices = step_slices(self.going)
         sequence = np.repeat(np.arange(self.count), length)
         step = np.arange(len(symbols)) - np.repeat(np.cumsum(length) - length, length)
-        place = (ends - going)[step] + sequence
+        place = (np.cumsum(self.going) - self.going)[step] + sequence
         self.symbols, self.sequence = np.empty_like(symbols), np.empty_like(sequence)
         self.symbols[place], self.sequence[place] = symbols, sequence
 
@@ -155,7 +170,7 @@ def as_blocks(docs: DataFrame) -> DataFrame:
                 })
 
     blocks = docs.mapInArrow(number, BLOCK).withColumn("block", F.monotonically_increasing_id())
-    return staged(blocks, "word-blocks")
+    return staged(blocks, "word-blocks", **ONE_BLOCK)
 
 
 def classes(words: np.ndarray) -> np.ndarray:
@@ -165,18 +180,29 @@ def classes(words: np.ndarray) -> np.ndarray:
     return found
 
 
-def train(blocks: DataFrame) -> Model:
-    """Baum-Welch over the training texts of all blocks."""
-    spark = blocks.sparkSession
+def training_steps(blocks: DataFrame) -> DataFrame:
+    """The classes of all training texts, in groups laid out by step (16-bit), and how many texts go
+    on in each step (32-bit)."""
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                words = batch["words"][row].values.field("word").to_numpy()
+                tokens = np.frombuffer(batch["tokens"][row].as_buffer(), np.int32)
+                length = batch["lengths"][row].values.to_numpy()
+                training = ~batch["held_out"][row].values.to_numpy(zero_copy_only=False)
+                symbols = classes(words.copy()).astype(np.uint16)[tokens[np.repeat(training, length)]]
+                for _, by_step in groups(symbols, length[training]):
+                    parts = by_step.symbols.tobytes(), by_step.going.astype(np.int32).tobytes()
+                    yield pa.record_batch({name: pa.array([part]) for name, part in zip(("symbols", "going"), parts)})
+
+    needed = blocks.select("held_out", "lengths", "tokens", "words")
+    return staged(needed.mapInArrow(lay_out, "symbols binary, going binary"), "training-steps", **SOME_GROUPS)
 
-    def sequences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for row in range(len(batch)):
-            words = batch["words"][row].values.field("word").to_numpy()
-            tokens = np.frombuffer(batch["tokens"][row].as_buffer(), np.int32)
-            length = batch["lengths"][row].values.to_numpy()
-            training = ~batch["held_out"][row].values.to_numpy(zero_copy_only=False)
-            yield classes(words.copy())[tokens[np.repeat(training, length)]], length[training]
 
+def train(blocks: DataFrame) -> Model:
+    """Baum-Welch over the training texts of all blocks."""
+    spark, steps = blocks.sparkSession, training_steps(blocks)
     size = 1 + STATES * (1 + STATES + CLASSES + 1)
     model, before = Model.random(), -np.inf
     while True:
@@ -185,13 +211,14 @@ def train(blocks: DataFrame) -> Model:
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
             for batch in batches:
-                for symbols, length in sequences(batch):
-                    for _, by_step in groups(symbols, length):
-                        total += np.concatenate([part.ravel() for part in sent.value.expected(by_step)])
+                for symbols, going in zip(batch["symbols"], batch["going"]):
+                    symbols = np.frombuffer(symbols.as_buffer(), np.uint16).astype(np.int64)
+                    slices = step_slices(np.frombuffer(going.as_buffer(), np.int32))
+                    total += np.concatenate([part.ravel() for part in sent.value.expected(symbols, slices)])
             yield pa.record_batch({"cell": np.arange(size), "n": total})
 
         total = np.zeros(size)
-        for cell, n in blocks.mapInArrow(expect, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
+        for cell, n in steps.mapInArrow(expect, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
             total[cell] = n
         likelihood, start, move, emit = np.split(total, [1, 1 + STATES, 1 + STATES + STATES**2])
         if likelihood[0] - before <= LEAST_GAIN * emit.sum():
@@ -219,31 +246,31 @@ def score(docs: DataFrame) -> DataFrame:
         n_train, n_distinct = n_train + tokens, n_distinct + distinct
     sent = spark.sparkContext.broadcast((train(blocks), np.log10(weight)))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(block: pa.Table, known: pa.Table) -> pa.Table:
         model, log_weight = sent.value
-        for batch in batches:
-            for row in range(len(batch)):
-                entries, words = batch["counts"][row].values, batch["words"][row].values.field("word").to_numpy()
-                seen = np.zeros(len(words), np.int64)
-                seen[entries.field("at").to_numpy()] = entries.field("n").to_numpy()
-                tokens = np.frombuffer(batch["tokens"][row].as_buffer(), np.int32)
-                length = batch["lengths"][row].values.to_numpy()
-                kinds, text = classes(words.copy()), np.repeat(np.arange(len(length)), length)
-                per_text = lambda values: np.bincount(text, values[tokens], minlength=len(length))
-                counted = per_text(np.log10(seen + 1))
-                likelihood = np.zeros(len(length))
-                for texts, by_step in groups(kinds[tokens], length):
-                    likelihood[texts] = model.forward(by_step)[0] / np.log(10)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_ids"][row].values, "held_out": batch["held_out"][row].values,
-                    "n_tokens": length, "n_known": per_text(seen > 0).astype(np.int64),
-                    "train_tokens": np.full(len(length), n_train),
-                    "base_score": counted - length * np.log10(n_train + n_distinct + 1),
-                    "score": likelihood + counted - per_text(log_weight[kinds]),
-                })
-
-    known = counts.groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("counts"))
-    return blocks.join(known, "block").mapInArrow(judge, SCORE)
+        block = block.combine_chunks().to_batches()[0]
+        words = block["words"][0].values.field("word").to_numpy()
+        seen = np.zeros(len(words), np.int64)
+        seen[known["at"].to_numpy()] = known["n"].to_numpy()
+        tokens = np.frombuffer(block["tokens"][0].as_buffer(), np.int32)
+        length = block["lengths"][0].values.to_numpy()
+        kinds, text = classes(words.copy()), np.repeat(np.arange(len(length)), length)
+        per_text = lambda values: np.bincount(text, values[tokens], minlength=len(length))
+        counted = per_text(np.log10(seen + 1))
+        likelihood = np.zeros(len(length))
+        for texts, by_step in groups(kinds[tokens], length):
+            likelihood[texts] = model.forward(by_step)[0] / np.log(10)
+        return pa.table({
+            "doc_id": block["doc_ids"][0].values, "held_out": block["held_out"][0].values,
+            "n_tokens": length, "n_known": per_text(seen > 0).astype(np.int64),
+            "train_tokens": np.full(len(length), n_train),
+            "base_score": counted - length * np.log10(n_train + n_distinct + 1),
+            "score": likelihood + counted - per_text(log_weight[kinds]),
+        })
+
+    # A block's counts come to it as a sorted stream: gathered in arrays they would fill the heap.
+    known = counts.select("block", "at", "n").groupBy("block")
+    return blocks.groupBy("block").cogroup(known).applyInArrow(judge, SCORE)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -197,6 +198,15 @@ def test_training_does_not_depend_on_blocks(spark):
     assert np.allclose(one.emit, four.emit, rtol=1e-4) and np.allclose(one.move, four.move, rtol=1e-4)
 
 
+def test_blocks_are_stored_apart(spark, monkeypatch):
+    """A task that reads or writes many blocks holds one at a time."""
+    monkeypatch.setattr(hidden_markov, "BLOCK_BYTES", 1000)
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 100))) for i in range(20)], "doc_id long, text string")
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in hidden_markov.as_blocks(docs.coalesce(1)).inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert len(groups) >= 10 and set(groups) == {1}
+
+
 def test_language_model(spark, odd_docs):
     tongues = [prose(seed, 60) for seed in (10, 11, 12)]  # texts keep to one of three vocabularies
     chosen = random.Random(9)
