@@ -19,7 +19,8 @@ similarity).  The steps:
     Those of large buckets, such as a family of texts on one template, are indexed once by their
     rarest shingles: near copies must share one among the rarest that make up a fifth of a text's
     weight.  Nodes that share such a shingle with few others are all compared.  Where many share it,
-    they are compared with one of them, drawn anew each time, until that links no more classes.
+    they are first compared with one of them; then all those still in different classes are compared
+    with each other, chunk by chunk, so no pair of them is left out.
 6.  Comparisons use the exact similarity of whole texts.  Linked nodes form classes.
 
 A text without words is in a class of its own.  A row without doc_id can't be named: it
@@ -31,7 +32,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,8 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 SMALL_BUCKET = 16
+CHUNK_BYTES = 1 << 20
+COLUMNS = 4096
 REGISTERS = BANDS * ROWS
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -209,14 +212,75 @@ def across_classes(apart: DataFrame) -> DataFrame:
     return small.join(others, "band").where("class < other").select(F.col("id").alias("a"), "b")
 
 
-def with_drawn(apart: DataFrame, draw: int) -> DataFrame:
-    """The pairs (a, b) of one drawn node in each large bucket and those there in other classes."""
+def with_one(apart: DataFrame) -> DataFrame:
+    """The pairs (a, b) of one node in each large bucket and those there in other classes."""
     large = apart.where(F.col("n") > SMALL_BUCKET)
-    first = large.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(draw)), "id", "class")).alias("first"))
+    first = large.groupBy("band").agg(F.min(F.struct(F.xxhash64("id"), "id", "class")).alias("first"))
     pairs = large.join(staged(first.select("band", "first.id", "first.class").toDF("band", "a", "other"), "drawn"), "band")
     return pairs.where("class <> other").select("a", F.col("id").alias("b"))
 
 
+def may_be_alike(one: list[tuple], other: list[tuple]) -> np.ndarray:
+    """Whether each text of one list can be similar enough to each of the other.  If texts have the
+    parts p and q of their weights in shingles of both, their similarity is 1 / (1/p + 1/q - 1) at
+    most, and just that if all weights are 1."""
+    p, q = np.zeros((2, len(one), len(other)), np.float32)
+    common = np.intersect1d(*[np.concatenate([h for h, _ in texts]) for texts in (one, other)])
+    entries = []
+    for texts in (one, other):
+        hashes, shares = np.concatenate([h for h, _ in texts]), np.concatenate([w / w.sum() for _, w in texts])
+        text, kept = np.repeat(np.arange(len(texts)), [len(h) for h, _ in texts]), np.isin(hashes, common)
+        column = np.searchsorted(common, hashes[kept])
+        order = np.argsort(column, kind="stable")
+        entries.append((len(texts), text[kept][order], column[order], shares[kept][order]))
+    for start in range(0, len(common), COLUMNS):
+        parts = []
+        for n, text, column, shares in entries:
+            at = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            parts.append(np.zeros((n, min(COLUMNS, len(common) - start)), np.float32))
+            parts[-1][text[at], column[at] - start] = shares[at]
+        a, b = parts
+        p += a @ (b > 0).T.astype(np.float32)
+        q += (a > 0).astype(np.float32) @ b.T
+    return (p > 0) & (p * q >= (SIMILARITY - 1e-3) * (p + q - p * q))
+
+
+def links_across(cell: pa.Table) -> pa.Table:
+    """A link (a, b) between any two classes that have similar texts in the two chunks of a cell."""
+    cell = cell.combine_chunks()
+    ids, kinds, chunk = (cell[name].to_numpy() for name in ("id", "class", "chunk"))
+    texts = list(sets(cell["set"].chunk(0)))
+    one, other = np.flatnonzero(chunk == cell["x"][0].as_py()), np.flatnonzero(chunk == cell["y"][0].as_py())
+    wanted = may_be_alike([texts[i] for i in one], [texts[i] for i in other]) & (kinds[one][:, None] != kinds[other])
+    found = {}
+    for i, j in np.argwhere(wanted):
+        i, j = one[i], other[j]
+        classes = min(kinds[i], kinds[j]), max(kinds[i], kinds[j])
+        if classes not in found and probability_jaccard(texts[i][0], texts[j][0], texts[i][1], texts[j][1]) >= SIMILARITY:
+            found[classes] = max(ids[i], ids[j]), min(ids[i], ids[j])
+    a, b = zip(*found.values()) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def linked_in_chunks(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between all classes that have similar texts in a large bucket.  Nodes are put in
+    chunks with others of their largest bucket, and any two chunks that meet in a bucket are compared
+    once: texts are read by chunk, and pairs are never written down."""
+    large = apart.where(F.col("n") > SMALL_BUCKET)
+    home = large.groupBy("id", "class").agg(F.max(F.struct("n", "band"))["band"].alias("home"))
+    sized = staged(home.join(texts.select("id", F.octet_length("set.hashes").alias("bytes")), "id"), "homes")
+    before = F.sum("bytes").over(Window.partitionBy("home").orderBy("class", "id")) - F.col("bytes")
+    chunk = F.xxhash64("home", F.floor(before / CHUNK_BYTES)).alias("chunk")
+    nodes = staged(sized.select("id", "class", chunk), "chunks")
+    met = large.select("band", "id").join(nodes, "id").groupBy("band", "chunk")
+    met = staged(met.agg(F.min("class").alias("least"), F.max("class").alias("most")), "chunks-of-buckets")
+    cells = met.toDF("band", "x", "l", "m").join(met.toDF("band", "y", "least", "most"), "band")
+    cells = staged(cells.where("x <= y and least(l, least) < greatest(m, most)").select("x", "y").distinct(), "cells")
+    placed = staged(texts.join(nodes, "id").select("id", "class", "chunk", "set"), "texts-of-chunks")
+    sides = cells.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("chunk"))
+    return staged(sides.join(placed, "chunk").groupBy("x", "y").applyInArrow(links_across, "a long, b long"), "near-copies")
+
+
 def by_rarest(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """(band, id): the shingles of these nodes that others of them have too, as far as they are among
     the text's rarest.  Two texts alike by ``SIMILARITY`` have at least that part of either's weight in
@@ -249,12 +313,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     if not large.isEmpty():
         buckets = by_rarest(large, texts)
         apart = still_apart(buckets, classes)
-        found = linked(across_classes(apart).union(with_drawn(apart, 0)), texts)
-        for draw in count(1):
-            if found.isEmpty():
-                break
-            classes = merged(classes, found)
-            found = linked(with_drawn(still_apart(buckets, classes), draw), texts)
+        classes = merged(classes, linked(across_classes(apart).union(with_one(apart)), texts))
+        classes = merged(classes, linked_in_chunks(still_apart(buckets, classes), texts))
 
     named = nodes.join(classes, "id", "left").select("words", F.coalesce("component", "id").alias("class_id"))
     out = sketch.join(staged(named, "classes"), "words", "left")

@@ -150,6 +150,36 @@ def test_near_copies_within_a_template(spark):
     assert {(row.doc_id, row.class_id) for row in rows if not row.kept} == pairs
 
 
+def test_near_copies_with_common_shingles_only(spark):
+    """Forms with five words changed each, 0.71 alike.  Two each are changed at the same places, so they
+    are 0.84 alike, and whatever they have in common most other forms have too."""
+    form, made = prose(18, 300), []
+    for i in range(600):
+        words, places = list(form), random.Random(3000 + i // 2).sample(range(4, 296, 6), 5)
+        for place, word in zip(places, prose(4000 + i, 5)):
+            words[place] = f"{word}{i}"
+        made.append((i, " ".join(words)))
+    windows = [{tuple(words[k : k + 5]) for k in range(296)} for _, text in made for words in [text.split()]]
+    alike = lambda i, j: len(windows[i] & windows[j]) / len(windows[i] | windows[j])
+    pairs = {(i, j) for i in range(600) for j in range(i) if alike(i, j) >= 0.8}
+    assert pairs >= {(i + 1, i) for i in range(0, 600, 2)}
+    least = list(range(600))
+    for i, j in sorted(pairs) * 3:
+        least[i] = least[j] = min(least[i], least[j])
+    rows = near_copies.near_copy_report(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in rows} == dict(enumerate(least))
+
+
+def test_possible_likeness_is_never_below_the_real_one():
+    chosen = np.random.default_rng(2)
+    draw = lambda: (np.sort(chosen.choice(48, 40, replace=False)).astype(np.uint64), chosen.integers(1, 3, 40).astype(float))
+    one, other = [draw() for _ in range(40)], [(h, np.ones(40)) for h, _ in (draw() for _ in range(30))]
+    for a, b in ((one, other), (other, other), (one, one)):
+        real = np.array([[near_copies.probability_jaccard(h, g, x, y) for g, y in b] for h, x in a])
+        found = near_copies.may_be_alike(a, b)
+        assert found[real >= near_copies.SIMILARITY].all() and not found.all()
+
+
 def test_similarity_of_weighted_sets():
     chosen = np.random.default_rng(1)
     a, b = np.arange(0, 40), np.arange(10, 50)
