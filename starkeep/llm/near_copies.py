@@ -167,8 +167,9 @@ def weighted_shingles(texts: pa.Array) -> pa.Array:
 
 
 def with_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the shingles of both."""
-    named = lambda name: texts.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
+    """The pairs (a, b) with the shingles of both.  Texts and pairs always meet by merging, so disk
+    and time follow their number, and no plan changes once a table outgrows a broadcast."""
+    named = lambda name: texts.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}")).hint("merge")
     return pairs.join(named("a"), "a").join(named("b"), "b")
 
 
@@ -265,13 +266,17 @@ def links_across(cell: pa.Table) -> pa.Table:
 def linked_in_chunks(apart: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between all classes that have similar texts in a large bucket.  Nodes are put in
     chunks with others of their largest bucket, and any two chunks that meet in a bucket are compared
-    once: texts are read by chunk, and pairs are never written down."""
+    once: texts are read by chunk, and pairs are never written down.  A class larger than a chunk has
+    chunks of its own, which needn't be compared with each other."""
     large = apart.where(F.col("n") > SMALL_BUCKET)
     home = large.groupBy("id", "class").agg(F.max(F.struct("n", "band"))["band"].alias("home"))
     sized = staged(home.join(texts.select("id", F.octet_length("set.hashes").alias("bytes")), "id"), "homes")
-    before = F.sum("bytes").over(Window.partitionBy("home").orderBy("class", "id")) - F.col("bytes")
-    chunk = F.xxhash64("home", F.floor(before / CHUNK_BYTES)).alias("chunk")
-    nodes = staged(sized.select("id", "class", chunk), "chunks")
+    kinds = staged(sized.groupBy("home", "class").agg(F.sum("bytes").alias("own")), "classes-of-homes")
+    rest = staged(kinds.where(F.col("own") < CHUNK_BYTES).groupBy("home").agg(F.sum("own").alias("rest")), "small-classes")
+    part = lambda key, size: F.pmod(F.xxhash64(key), F.ceil(F.greatest(size, F.lit(1)) / CHUNK_BYTES))
+    chunk = F.when(F.col("own") < CHUNK_BYTES, F.xxhash64("home", part("class", "rest")))
+    chunk = chunk.otherwise(F.xxhash64("home", "class", part("id", "own"))).alias("chunk")
+    nodes = staged(sized.join(kinds, ["home", "class"]).join(rest, "home", "left").select("id", "class", chunk), "chunks")
     met = large.select("band", "id").join(nodes, "id").groupBy("band", "chunk")
     met = staged(met.agg(F.min("class").alias("least"), F.max("class").alias("most")), "chunks-of-buckets")
     cells = met.toDF("band", "x", "l", "m").join(met.toDF("band", "y", "least", "most"), "band")
@@ -302,18 +307,21 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     nodes = staged(sketch.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("id")), "nodes")
     own = sketch.withColumnRenamed("doc_id", "id").join(nodes, ["id", "words"], "left_semi").select("id", "bands")
     buckets = with_company(staged(own.select(F.explode("bands").alias("band"), "id").distinct(), "bands"))
-    wanted = docs.withColumnRenamed("doc_id", "id").join(buckets.select("id").distinct(), "id", "left_semi")
+    ids = staged(buckets.select("id").distinct(), "ids")
+    wanted = docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
     texts = staged(wanted.select("id", shingled("text").alias("set")), "shingles")
 
     buckets = buckets.join(middles(buckets), "band").where("id <> a")
     classes = components(linked(buckets.select("a", F.col("id").alias("b")), texts))
     apart = still_apart(buckets, classes)
-    classes = merged(classes, linked(across_classes(apart), texts))
+    pairs = across_classes(apart)
     large = staged(apart.where(F.col("n") > SMALL_BUCKET).select("id").distinct(), "large-buckets")
-    if not large.isEmpty():
+    if large.isEmpty():
+        classes = merged(classes, linked(pairs, texts))
+    else:
         buckets = by_rarest(large, texts)
         apart = still_apart(buckets, classes)
-        classes = merged(classes, linked(across_classes(apart).union(with_one(apart)), texts))
+        classes = merged(classes, linked(pairs.union(across_classes(apart)).union(with_one(apart)), texts))
         classes = merged(classes, linked_in_chunks(still_apart(buckets, classes), texts))
 
     named = nodes.join(classes, "id", "left").select("words", F.coalesce("component", "id").alias("class_id"))

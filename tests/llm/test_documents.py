@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starkeep.llm import byte_bpe, contamination, curve_shards, hidden_markov, near_copies, repetition, token_files
+from starkeep.llm import byte_bpe, components, contamination, curve_shards, hidden_markov, near_copies, repetition, token_files
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -264,3 +264,17 @@ def test_empty_tables(spark, odd_docs, tokenizer):
         lambda docs: byte_bpe.round_trip_report(docs, tokenizer),
     ):
         assert report(none).isEmpty()
+
+
+def test_components(spark, monkeypatch):
+    """A chain, a star, a ring and links that come twice or lead to their own node."""
+    rounds, starred = [], components._starred
+    monkeypatch.setattr(components, "_starred", lambda links: rounds.append(1) or starred(links))
+    star = [(i, 100) for i in range(101, 140)]
+    found = components.components(spark.createDataFrame([*star, (110, 100), (7, 7)], "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(i, 100) for i in range(100, 140)]
+    assert not rounds  # nothing is left to do for stars
+    made = [*star, *[(i, i + 1) for i in range(1, 60)], (200, 201), (201, 202), (202, 200)]
+    found = components.components(spark.createDataFrame(made, "a long, b long"))
+    want = [(i, 1) for i in range(1, 61)] + [(i, 100) for i in range(100, 140)] + [(i, 200) for i in (200, 201, 202)]
+    assert sorted(map(tuple, found.collect())) == want
