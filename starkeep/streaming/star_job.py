@@ -18,8 +18,9 @@ but work in flight.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -37,12 +38,26 @@ from starkeep.sinks import parquet_log
 QUARANTINE = "_quarantine"
 CAST_FAILURES = "_cast_failures"
 VIOLATIONS = "_violations"
+CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def table_dir(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}"
 
 
+@contextmanager
+def few_cached_partitions(spark: SparkSession) -> Iterator[None]:
+    """Lets adaptive execution join the small partitions of tables that are cached, too.  Else each
+    table of each batch has as many tasks and files as there are shuffle partitions, however few
+    its rows."""
+    before = spark.conf.get(CACHED_PARTITIONING)
+    spark.conf.set(CACHED_PARTITIONING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CACHED_PARTITIONING, before)
+
+
 class StarBatchWriter:
     """The ``foreachBatch`` function of the star job.
 
@@ -75,6 +90,10 @@ class StarBatchWriter:
             self.on_table_written(name, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with few_cached_partitions(batch.sparkSession):
+            self._write(batch, batch_id)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         # One parse per record serves both the quarantine and the messages.
         classified = self.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         messages = messages_of(classified)

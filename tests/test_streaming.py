@@ -68,6 +68,21 @@ def test_batches_equal_batch_build(spark, topic, scratch):
     assert quarantined.count() == sum(1 for r in topic["records"] if brute.decode(r["value"]) is None)
 
 
+def test_small_tables_take_one_file_a_batch(spark, topic, scratch):
+    """However many shuffle partitions there are, a batch's few rows are not spread over them."""
+    target, before = os.path.join(scratch, "target"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _drain(spark, topic["folder"], target, os.path.join(scratch, "cp"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for t in spec.STAR:
+        for batch in range(6):
+            files = os.listdir(parquet_log.batch_path(os.path.join(target, t.name), batch))
+            assert sum(name.endswith(".parquet") for name in files) == 1, (t.name, batch)
+    _assert_star_equal(spark, target, topic["star"])
+
+
 def test_restart_after_stop_mid_batch(spark, topic, scratch):
     target, checkpoint = os.path.join(scratch, "target"), os.path.join(scratch, "cp")
 
