@@ -41,7 +41,8 @@ STATES = 8
 CLASSES = 4096
 LEAST_GAIN = 1e-4
 BLOCK_BYTES = 16 << 20
-GROUP_TOKENS = 400_000
+GROUP_TOKENS = 800_000
+SCALED, COUNTED = 8, 1 << 13
 FOLDS, HELD_OUT_FOLD = 7, 2
 
 BLOCK = (
@@ -74,39 +75,60 @@ class Model:
         stay = np.eye(STATES) * 10 * STATES
         return cls.from_counts(np.ones(STATES), stay + 1, random.gamma(1.0, size=(CLASSES + 1, STATES)))
 
-    def recursion(self, symbols: np.ndarray, slices: list[slice]) -> tuple[np.ndarray, np.ndarray]:
-        """The forward recursion over sequences that advance together: for every position the
-        scaled states (a row for each state) and the scale."""
-        states, scales, now = self.emit.T.take(symbols, axis=1), np.empty(len(symbols)), None
-        start, back = self.start[:, None], self.move.T.copy()
-        for at in slices:
-            here = states[:, at]
-            here *= start if now is None else back @ now[:, : here.shape[1]]
-            np.add.reduce(here, axis=0, out=scales[at])
-            here /= scales[at]
+    def recursion(
+        self, symbols: np.ndarray, slices: list[slice], states: np.ndarray
+    ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """The forward recursion over sequences that advance together, written to ``states`` (a row for
+        each position): the natural log of each one's likelihood and, by step, the scales that the
+        states were divided by.  A step's factor is far above 1e-30, so one step in ``SCALED`` needs scaling."""
+        scales, now = {}, None
+        logs, ones = np.zeros(slices[0].stop), np.ones(STATES)  # small sums and products are quickest by dot
+        for step, at in enumerate(slices):
+            here = states[at]
+            self.emit.take(symbols[at], axis=0, out=here, mode="clip")
+            here *= self.start if now is None else now[: len(here)].dot(self.move)
+            if step % SCALED == SCALED - 1:
+                scales[step] = scale = here.dot(ones)[:, None]
+                here /= scale
+                logs[: len(here)] += np.log(scale[:, 0])
+            going = slices[step + 1].stop - at.stop if step + 1 < len(slices) else 0
+            if going < len(here):
+                logs[going : len(here)] += np.log(here[going:].dot(ones))
             now = here
-        return states, scales
-
-    def forward(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The natural log of each sequence's likelihood, and what ``recursion`` gives."""
-        states, scales = self.recursion(by_step.symbols, by_step.slices)
-        return np.bincount(by_step.sequence, np.log(scales), by_step.count), states, scales
-
-    def expected(self, symbols: np.ndarray, slices: list[slice]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The log-likelihood, and expected counts of first states, moves, and classes by state."""
-        states, scales = self.recursion(symbols, slices)
-        ahead = self.emit.T.take(symbols, axis=1)
-        ahead /= scales
-        moves = np.zeros((STATES, STATES))
-        for at, after in zip(slices[-2::-1], slices[:0:-1]):
-            following = ahead[:, after]
-            going = slice(at.start, at.start + following.shape[1])
-            here, later = states[:, going], self.move @ following
-            moves += here @ following.T
-            here *= later
-            ahead[:, going] *= later
-        emit = np.stack([np.bincount(symbols, state, CLASSES + 1) for state in states], axis=1)
-        return np.log(scales).sum(keepdims=True), states[:, slices[0]].sum(axis=1), moves * self.move, emit
+        return logs, scales
+
+    def forward(self, by_step: Steps) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+        """The natural log of each sequence's likelihood, the states and their scales."""
+        states = np.empty((len(by_step.symbols), STATES))
+        logs, scales = self.recursion(by_step.symbols, by_step.slices, states)
+        return logs, states, scales
+
+    def expected(
+        self, symbols: np.ndarray, slices: list[slice], states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The log-likelihood, and expected counts of first states, moves, and classes by state.
+        ``states`` is working memory, a row for each position."""
+        logs, scales = self.recursion(symbols, slices, states)
+        back, ones, moves, going = self.move.T.copy(), np.ones(STATES), np.zeros((STATES, STATES)), 0
+        ahead, later = np.empty((2, len(logs), STATES))
+        for step in range(len(slices) - 1, -1, -1):
+            here = states[slices[step]]
+            if going:
+                moves += here[:going].T.dot(ahead[:going])
+                np.dot(ahead[:going], back, out=later[:going])
+            if going < len(here):  # the others end here
+                later[going : len(here)] = 1 / here[going:].dot(ones)[:, None]
+            going = len(here)
+            here *= later[:going]
+            self.emit.take(symbols[slices[step]], axis=0, out=ahead[:going], mode="clip")
+            ahead[:going] *= later[:going]
+            if step in scales:
+                ahead[:going] /= scales[step]
+        emit = np.zeros((STATES, CLASSES + 1))
+        for at in range(0, len(symbols), COUNTED):  # numpy counts by far faster from rows than from columns
+            part = symbols[at : at + COUNTED]
+            emit += [np.bincount(part, state, CLASSES + 1) for state in states[at : at + COUNTED].T.copy()]
+        return logs.sum(keepdims=True), states[slices[0]].sum(axis=0), moves * self.move, emit.T
 
 
 def step_slices(going: np.ndarray) -> list[slice]:
@@ -127,8 +149,8 @@ class Steps:
         sequence = np.repeat(np.arange(self.count), length)
         step = np.arange(len(symbols)) - np.repeat(np.cumsum(length) - length, length)
         place = (np.cumsum(self.going) - self.going)[step] + sequence
-        self.symbols, self.sequence = np.empty_like(symbols), np.empty_like(sequence)
-        self.symbols[place], self.sequence[place] = symbols, sequence
+        self.symbols = np.empty_like(symbols)
+        self.symbols[place] = symbols
 
 
 def groups(tokens: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, Steps]]:
@@ -209,12 +231,15 @@ def train(blocks: DataFrame) -> Model:
         sent = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size)
+            total, states = np.zeros(size), np.empty((0, STATES))
             for batch in batches:
                 for symbols, going in zip(batch["symbols"], batch["going"]):
                     symbols = np.frombuffer(symbols.as_buffer(), np.uint16).astype(np.int64)
                     slices = step_slices(np.frombuffer(going.as_buffer(), np.int32))
-                    total += np.concatenate([part.ravel() for part in sent.value.expected(symbols, slices)])
+                    if len(states) < len(symbols):  # kept, since new memory costs as much time as a pass over it
+                        states = np.empty((len(symbols), STATES))
+                    found = sent.value.expected(symbols, slices, states[: len(symbols)])
+                    total += np.concatenate([part.ravel() for part in found])
             yield pa.record_batch({"cell": np.arange(size), "n": total})
 
         total = np.zeros(size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -219,6 +220,27 @@ def test_forward_recursion_is_exact():
         assert got == pytest.approx(math.log(state.sum()))
 
 
+def test_expected_counts_and_long_texts():
+    """Expected counts equal sums over all paths of states; long texts neither vanish nor slow the rest down."""
+    model, symbols = hidden_markov.Model.random(), np.array([5, 9, 4096, 7, 4096])
+    moves, emit = np.zeros((8, 8)), np.zeros((4097, 8))
+    for text in (symbols[:3], symbols[3:]):
+        paths = list(itertools.product(range(8), repeat=len(text)))
+        chance = np.array([model.start[p[0]] * math.prod(model.move[a, b] for a, b in zip(p, p[1:])) *
+                           math.prod(model.emit[text, p]) for p in paths])
+        for path, share in zip(paths, chance / chance.sum()):
+            np.add.at(moves, (path[:-1], path[1:]), share)
+            np.add.at(emit, (text, path), share)
+    by_step = hidden_markov.Steps(symbols, np.array([3, 2]))
+    found = model.expected(by_step.symbols, by_step.slices, np.empty((5, 8)))
+    assert np.allclose(found[2], moves) and np.allclose(found[3], emit)
+
+    long = hidden_markov.Steps(np.resize(symbols, 5000), np.array([3000, 2000]))
+    logs, start, moves, emit = model.expected(long.symbols, long.slices, np.empty((5000, 8)))
+    assert np.isfinite(logs).all() and start.sum() == pytest.approx(2)
+    assert moves.sum() == pytest.approx(4998) and emit.sum() == pytest.approx(5000)
+
+
 def test_training_does_not_depend_on_blocks(spark):
     """All texts count whole in every round, so it makes no difference how they are dealt out."""
     tongues, chosen = [prose(seed, 40) for seed in (14, 15, 16)], random.Random(17)
