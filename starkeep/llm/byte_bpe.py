@@ -1,15 +1,16 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 The vocabulary and merges come from a published tokenizer's JSON file.  A piece of
-text is encoded with a priority queue of merge ranks over a doubly linked list of
-symbols: the merge of lowest rank comes first, the leftmost of equal ones; entries
-whose symbols have changed since are skipped when they come up.  Decoding joins the
-vocabulary's byte strings.
+text is encoded by merging neighbouring symbols: the merge of lowest rank comes first,
+the leftmost of equal ones.  Pieces of up to ``SHORT`` bytes take their merges side by
+side, one each at a time; a longer piece has a priority queue of merge ranks over a
+doubly linked list of symbols, whose entries are skipped when they come up if their
+symbols have changed since.  Decoding joins the vocabulary's byte strings.
 
-Natural text repeats its words, so each worker keeps the ids of recent pieces and of
-chunks (white space, or one run of other characters with the space before it; pieces
-never cross these).  These caches hold a fixed number of entries, about 100 MB, are
-emptied when full and change nothing but the speed.
+The texts of a slice are encoded together.  They are cut into chunks at white space
+that follows another character, since pieces never cross such a place, and each
+distinct chunk is encoded once.  Each worker keeps the ids of recent chunks, about
+100 MB; this store is emptied when full and changes nothing but the speed.
 
 The tokenizer's special tokens are recognised in the text, as the tokenizer's own
 library does by default, and no other is added.  A null text counts as empty and has
@@ -22,8 +23,6 @@ import hashlib
 import json
 import os
 import re
-import struct
-from array import array
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -37,15 +36,19 @@ from pyspark.sql import functions as F
 from starkeep.llm.common import text_slices
 
 TOKENIZER = "byte_bpe_50k.json"
-LONGEST_CACHED = 64
+LONGEST_KEPT, CHUNKS_KEPT = 64, 800_000
+SLICE_BYTES = 4 << 20
+SHORT = 32
 
 #: The published split of a text into the pieces that are encoded one by one.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A coarser split at some of the same places.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: ASCII white space, and by the last two bytes before a place whether white space may end there.
+BLANK = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+AFTER_SPACE = np.zeros((256, 256), bool)
+AFTER_SPACE[:, :33] = True
+for _space in filter(str.isspace, map(chr, range(128, 0x3001))):
+    AFTER_SPACE[tuple(_space.encode()[-2:])] = True
 
-_packed = [struct.Struct(f"<{n}I").pack for n in range(16)]
 _coders: dict[tuple[str, str], Coder] = {}
 
 
@@ -57,19 +60,21 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in kept} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def keep(cache: dict, size: int, key: str, value: bytes) -> None:
-    """Stores a value unless its key is long; a cache of ``size`` entries starts anew."""
-    if size and len(key) <= LONGEST_CACHED:
-        if len(cache) >= size:
-            cache.clear()
-        cache[key] = value
+def gathered(values: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted ones of consecutive lists, given the length of each: their values and lengths."""
+    own = counts[wanted]
+    shift = (np.cumsum(counts) - counts)[wanted] - (np.cumsum(own) - own)
+    return values[np.repeat(shift, own) + np.arange(own.sum())], own
 
 
-class Coder(dict):
-    """Encodes and decodes with one vocabulary.  As a dictionary it maps chunks to their
-    ids, as little-endian 32-bit integers."""
+def joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and the length of each."""
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts
 
-    pieces_kept, chunks_kept = 500_000, 100_000
+
+class Coder:
+    """Encodes and decodes with one vocabulary."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -78,14 +83,23 @@ class Coder(dict):
         vocab = {as_bytes(token): i for token, i in spec["model"]["vocab"].items() if token.isprintable() and
                  all(c in to_byte for c in token)}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges, self.pieces = {}, {}
+        self.merges = {}
         for rank, (left, right) in enumerate((as_bytes(a), as_bytes(b)) for a, b in pairs):
             self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
         self.first = [vocab[bytes([byte])] for byte in range(256)]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.strings = {i: token for token, i in vocab.items()}
         self.strings |= {i: token.encode() for token, i in self.special.items()}
-        self.at_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        self.special_chunks = {token.encode(): i.to_bytes(4, "little") for token, i in self.special.items()}
+        self.at_special = re.compile(b"|".join(map(re.escape, sorted(self.special_chunks, key=len, reverse=True))) or b"(?!)")
+        self.chunks = dict(self.special_chunks)
+        # The merges as arrays: pairs of symbols in order with their ranks, and what each rank makes.
+        self.none = max((rank for rank, _ in self.merges.values()), default=-1) + 1
+        pairs = sorted((left << 32 | right, rank) for (left, right), (rank, _) in self.merges.items())
+        self.pairs, self.ranks = np.array([*pairs, (1 << 62, self.none)], np.int64).T.copy()
+        self.made = np.zeros(self.none + 1, np.int64)
+        for rank, symbol in self.merges.values():
+            self.made[rank] = symbol
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -118,32 +132,107 @@ class Coder(dict):
                     heappush(queue, (plan, start))
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def __missing__(self, chunk: str) -> bytes:
-        if chunk[chunk[0] == " " :].isalpha():  # letters only: one piece
-            out = self.pieces.get(chunk) or self.piece(chunk)
-        else:
-            known = self.pieces.get
-            out = b"".join([known(piece) or self.piece(piece) for piece in PIECES.findall(chunk)])
-        keep(self, self.chunks_kept, chunk, out)
-        return out
-
-    def piece(self, piece: str) -> bytes:
-        """The ids of a piece that isn't known."""
-        ids = self.merge(piece.encode())
-        out = _packed[len(ids)](*ids) if len(ids) < len(_packed) else array("I", ids).tobytes()
-        keep(self.pieces, self.pieces_kept, piece, out)
-        return out
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of symbols (``none``: there isn't one)."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], self.none)
+
+    def merge_short(self, pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces of ``size`` bytes, and how many each has.  A row of symbols stands for each
+        piece; a merged symbol takes the first one's place and leaves -1 in the other's."""
+        symbols = np.array(self.first)[np.frombuffer(b"".join(pieces), np.uint8)].reshape(-1, size)
+        ranks = np.full(symbols.shape, self.none)  # of each symbol's merge with the next one
+        ranks[:, :-1] = self.rank(symbols[:, :-1], symbols[:, 1:])
+        after = np.tile(np.arange(1, size + 1), (len(symbols), 1))
+        before = after - 2
+        row = np.arange(len(symbols))
+        while len(row):
+            at = ranks[row].argmin(axis=1)
+            best = ranks[row, at]
+            going = best < self.none
+            row, at, best = row[going], at[going], best[going]
+            gone = after[row, at]
+            end = after[row, gone]
+            symbols[row, at] = merged = self.made[best]
+            symbols[row, gone], ranks[row, gone], ranks[row, at], after[row, at] = -1, self.none, self.none, end
+            more = end < size
+            r, a, e = row[more], at[more], end[more]
+            before[r, e] = a
+            ranks[r, a] = self.rank(merged[more], symbols[r, e])
+            start = before[row, at]
+            more = start >= 0
+            r, b = row[more], start[more]
+            ranks[r, b] = self.rank(symbols[r, b], merged[more])
+        left = symbols >= 0
+        return symbols[left], left.sum(axis=1)
+
+    def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has."""
+        by_size: dict[int, list[int]] = {}
+        for at, size in enumerate(map(len, pieces)):
+            by_size.setdefault(size if size <= SHORT else 0, []).append(at)
+        parts = [
+            self.merge_short([pieces[i] for i in own], size) if size else joined([self.merge(pieces[i]) for i in own])
+            for size, own in by_size.items()
+        ]
+        place = np.empty(len(pieces), np.int64)
+        place[[*chain.from_iterable(by_size.values())]] = np.arange(len(pieces))
+        return gathered(*map(np.concatenate, zip(*parts)), place)
+
+    def encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of chunks that hold no special token, and how many each has."""
+        numbers, split = {}, []
+        for chunk in map(bytes.decode, chunks):
+            own = [chunk] if chunk[chunk[0] == " " :].isalpha() else PIECES.findall(chunk)
+            split.append([numbers.setdefault(piece, len(numbers)) for piece in own])
+        pieces, per_chunk = joined(split)
+        ids, counts = gathered(*self.merge_all([piece.encode() for piece in numbers]), pieces)
+        ends = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(per_chunk))]
+        return ids, np.diff(ends)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as little-endian 32-bit integers."""
-        if not any(token in text for token in self.special):
-            return b"".join(map(self.__getitem__, CHUNKS.findall(text)))
-        out, start = [], 0
-        for found in self.at_special.finditer(text):
-            out += map(self.__getitem__, CHUNKS.findall(text[start : found.start()]))
-            out.append(np.array([self.special[found[0]]], "<u4").tobytes())
-            start = found.end()
-        return b"".join(chain(out, map(self.__getitem__, CHUNKS.findall(text[start:]))))
+        return self.encode_all([text.encode()])[0].tobytes()
+
+    def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each whole text, as 32-bit integers."""
+        content, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        if not content:
+            return [np.empty(0, "<u4") for _ in texts]
+        data = np.frombuffer(content, np.uint8)
+        blank = np.flatnonzero(BLANK[data[2:]]) + 2
+        starts = np.zeros(len(data) + 1, bool)
+        starts[blank[~AFTER_SPACE[data[blank - 2], data[blank - 1]]]] = True
+        starts[ends] = True
+        for text, start in zip(texts, ends.tolist()):
+            if any(token in text for token in self.special_chunks):
+                for found in self.at_special.finditer(text):
+                    starts[start + found.start() : start + found.end()] = False
+                    starts[[start + found.start(), start + found.end()]] = True
+        starts = np.flatnonzero(starts)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        known = self.known(chunks.dictionary.to_pylist())
+        counts = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, counts = gathered(np.frombuffer(b"".join(known), "<u4"), counts, chunks.indices.to_numpy())
+        return np.split(ids, np.append(0, np.cumsum(counts))[np.searchsorted(starts, ends[1:-1])])
+
+    def known(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of distinct chunks, as little-endian 32-bit integers."""
+        new = [chunk for chunk in chunks if chunk not in self.chunks]
+        if len(self.chunks) + len(new) > CHUNKS_KEPT:
+            self.chunks = dict(self.special_chunks)
+            new = [chunk for chunk in chunks if chunk not in self.chunks]
+        if new:
+            ids, counts = self.encode_chunks(new)
+            content, ends = ids.astype("<u4").tobytes(), np.cumsum(np.append(0, 4 * counts)).tolist()
+            self.chunks.update(zip(new, map(content.__getitem__, map(slice, ends, ends[1:]))))
+        found = list(map(self.chunks.__getitem__, chunks))
+        for chunk in new:
+            if len(chunk) > LONGEST_KEPT:
+                del self.chunks[chunk]
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that aren't UTF-8 become replacement characters."""
@@ -172,7 +261,7 @@ def encoded(text: Column | str, tokenizer: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = coder(tokenizer)
-        return pa.array([own.encode(t.decode()) for part in text_slices(texts) for t in part], pa.binary())
+        return pa.array([ids.tobytes() for part in text_slices(texts, SLICE_BYTES) for ids in own.encode_all(part)], pa.binary())
 
     return encode(text)
 
@@ -194,7 +283,7 @@ def with_tokens(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = coder(tokenizer)
-        ids = [np.frombuffer(own.encode(t.decode()), "<i4") for part in text_slices(texts) for t in part]
+        ids = [ids.view("<i4") for part in text_slices(texts, SLICE_BYTES) for ids in own.encode_all(part)]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "<i4"), *ids]))
 

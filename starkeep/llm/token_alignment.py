@@ -29,7 +29,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm.byte_bpe import LONGEST_CACHED, PIECES, Coder, tokenizer_file
+from starkeep.llm.byte_bpe import LONGEST_KEPT, PIECES, Coder, tokenizer_file
 from starkeep.llm.common import staged, struct_array, struct_type, text_slices
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -90,7 +90,7 @@ class PieceCoder:
         self.chunks[" "] = self.space
         out = [np.frombuffer(b"".join(map(self.chunks.__getitem__, own)), "<u4").astype(np.int64) for own in split]
         for chunk in new:
-            if len(chunk) > LONGEST_CACHED:
+            if len(chunk) > LONGEST_KEPT:
                 del self.chunks[chunk]
         return out
 

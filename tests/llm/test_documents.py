@@ -94,6 +94,18 @@ def test_bpe_on_mixed_characters(tokenizer, library):
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together(tokenizer, library):
+    """Neighbours in a slice, known chunks, long pieces and special tokens leave each text's ids as they are."""
+    chosen = random.Random(6)
+    made = ["".join(chosen.choice(["a", "b", "'s", " ", " ", "\n", "\u3000", "漢", ".", "<|endoftext|>", "word" * 20]) for _ in range(n % 30))
+            for n in range(2000)]
+    for kind in (byte_bpe.Coder, token_files.LibraryCoder):
+        coder = kind(tokenizer.value)
+        for _ in range(2):
+            got = coder.encode_all([text.encode() for text in made])
+            assert [ids.tolist() for ids in got] == [library.encode(text, add_special_tokens=False).ids for text in made]
+
+
 def test_token_files(spark, odd_docs, tokenizer, library, monkeypatch, scratch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 1000)
     monkeypatch.setattr(token_files, "FILE_TOKENS", 20_000)
