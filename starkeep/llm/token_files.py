@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starkeep.llm.byte_bpe import Coder, byte_characters, coder, tokenizer_file
+from starkeep.llm.byte_bpe import SLICE_BYTES, Coder, byte_characters, coder, tokenizer_file
 from starkeep.llm.common import read_binary, shared_path, staged, struct_type, text_slices, write_binary
 
 END_ID = 0
@@ -72,10 +72,8 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
 
 
 class LibraryCoder(Coder):
-    """Leaves the merging of each piece to the tokenizers library's BPE model, which is quick
-    enough to keep chunks only."""
-
-    pieces_kept, chunks_kept = 0, 300_000
+    """Leaves the merging of each piece to the tokenizers library's BPE model.  Pieces that are kept as
+    chunks are not merged again."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
@@ -85,6 +83,10 @@ class LibraryCoder(Coder):
     def merge(self, piece: bytes) -> list[int]:
         return [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(self.characters))]
 
+    def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self.chunks.get(piece) or np.array(self.merge(piece), "<u4").tobytes() for piece in pieces]
+        return np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+
 
 def token_ids(docs: DataFrame, tokenizer: Broadcast, width: str) -> DataFrame:
     """doc_id and the ids of each whole text with the end id, as a binary column of
@@ -93,7 +95,7 @@ def token_ids(docs: DataFrame, tokenizer: Broadcast, width: str) -> DataFrame:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = coder(tokenizer, LibraryCoder)
-        ids = (np.frombuffer(own.encode(t.decode()), "<u4") for part in text_slices(texts) for t in part)
+        ids = (ids for part in text_slices(texts, SLICE_BYTES) for ids in own.encode_all(part))
         return pa.array([np.append(x, END_ID).astype(width).tobytes() for x in ids], pa.binary())
 
     return docs.select("doc_id", encode("text").alias("ids"))
